@@ -64,3 +64,15 @@ def update_from_join(target: DataFrame, changes: DataFrame, keys, assignments: d
         else:
             cols.append(F.col(c))
     return joined.select(*cols)
+
+
+def write_snapshot(df: DataFrame, path: str, key_col: str, key_value) -> DataFrame:
+    """Write ``df`` as the snapshot ``key_col=key_value`` of a history table and read it back.
+
+    Other snapshots stay untouched, so a job never overwrites the snapshot it
+    read, and rerunning with the same key replaces only its own snapshot.
+    """
+    snap = df.withColumn(key_col, F.lit(key_value))
+    spark = df.sparkSession
+    replace_partitions(snap, path, key_col)
+    return spark.read.parquet(path).where(F.col(key_col) == F.lit(key_value)).drop(key_col)
