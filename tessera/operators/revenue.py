@@ -9,7 +9,9 @@ from pyspark.sql.types import DecimalType
 
 from tessera.operators.common import first_per_group, group_sequence
 
-ZERO = F.lit(0).cast(DecimalType(19, 4))
+def zero() -> F.Column:
+    """Decimal zero of the money type."""
+    return F.lit(0).cast(DecimalType(19, 4))
 
 
 def caller_number(col) -> F.Column:
@@ -54,7 +56,7 @@ def match_callers(callers: DataFrame, risk: DataFrame) -> DataFrame:
 def encounter_paid(ledger_lines: DataFrame) -> DataFrame:
     """Money paid per encounter: minus the sum of paid_amt of its lines."""
     return ledger_lines.groupBy(F.col("source_id").alias("enc_id")).agg(
-        (-F.sum(F.coalesce("paid_amt", ZERO))).cast(DecimalType(29, 4)).alias("visit_paid"))
+        (-F.sum(F.coalesce("paid_amt", zero()))).cast(DecimalType(29, 4)).alias("visit_paid"))
 
 
 def first_conversion(matches: DataFrame, first_visits: DataFrame, ledger_lines: DataFrame,
@@ -62,7 +64,7 @@ def first_conversion(matches: DataFrame, first_visits: DataFrame, ledger_lines:
     """Billable visits on or after a matched patient's first call: paid, first visit and booking."""
     visits = (first_visits.select("person_id", "enc_id", "dos").distinct()
               .join(encounter_paid(ledger_lines), "enc_id", "left")
-              .withColumn("visit_paid", F.coalesce("visit_paid", ZERO)))
+              .withColumn("visit_paid", F.coalesce("visit_paid", zero())))
     rows = matches.select("person_id", "first_call_date").join(visits, "person_id", "inner").where(
         F.col("dos") >= F.col("first_call_date"))
     bookings = (appointments.where(F.coalesce(F.col("delete_ind"), F.lit("N")) != "Y")
@@ -86,9 +88,9 @@ def unlinked_lines(ledger_lines: DataFrame, charges: DataFrame) -> DataFrame:
 
 
 def _received_refunds(type_col="type"):
-    received = (-F.sum(F.coalesce("paid_amt", ZERO))).cast(DecimalType(29, 4))
-    refunds = F.coalesce(-F.sum(F.when(F.col(type_col) == "R", F.coalesce("adj_amt", ZERO))),
-                         ZERO).cast(DecimalType(29, 4))
+    received = (-F.sum(F.coalesce("paid_amt", zero()))).cast(DecimalType(29, 4))
+    refunds = F.coalesce(-F.sum(F.when(F.col(type_col) == "R", F.coalesce("adj_amt", zero()))),
+                         zero()).cast(DecimalType(29, 4))
     return received, refunds
 
 
@@ -157,7 +159,7 @@ def paid_call_roi(matches: DataFrame, exclusions: DataFrame, conversions: DataFr
     converted = F.col("first_dos").isNotNull()
 
     def rev(c):
-        return F.when(converted, F.coalesce(F.col(c), ZERO)).cast(DecimalType(29, 4))
+        return F.when(converted, F.coalesce(F.col(c), zero())).cast(DecimalType(29, 4))
 
     rows = rows.withColumn("received", rev("received")).withColumn("refunds", rev("refunds"))
     rows = rows.join(callers.select("caller", "first_source", "first_utm_campaign", "first_campaign"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tessera.operators.common import attach_aggs, first_per_group, group_sequence
-from tessera.operators.revenue import ZERO, caller_number, unique_calls, unlinked_lines
+from tessera.operators.revenue import zero, caller_number, unique_calls, unlinked_lines
 
 END_WEIGHT = 0.4  # weight of the first and the last page of a session
 
@@ -45,8 +45,8 @@ def call_credit(calls: DataFrame, pageviews: DataFrame, directory: DataFrame,
 
 def _line_net():
     is_refund = F.coalesce(F.col("type"), F.lit("")) == "R"
-    return (-F.sum(F.when(~is_refund, F.coalesce("paid_amt", ZERO)).otherwise(ZERO))
-            - F.sum(F.when(is_refund, F.coalesce("adj_amt", ZERO)).otherwise(ZERO))).cast(DecimalType(30, 4))
+    return (-F.sum(F.when(~is_refund, F.coalesce("paid_amt", zero())).otherwise(zero()))
+            - F.sum(F.when(is_refund, F.coalesce("adj_amt", zero())).otherwise(zero()))).cast(DecimalType(30, 4))
 
 
 def call_value(credits: DataFrame, ledger_lines: DataFrame, transactions: DataFrame,
@@ -74,17 +74,17 @@ def call_value(credits: DataFrame, ledger_lines: DataFrame, transactions: DataFr
     enc_net = (money.join(rel_encs.withColumnRenamed("enc_id", "tx_enc"), "tx_enc", "inner")
                .groupBy(F.col("tx_enc").alias("enc_id")).agg(_line_net().alias("enc_net")))
     rel_rows = rel.select("call_id", "person_id", "enc_id").join(enc_net, "enc_id", "left").withColumn(
-        "enc_net", F.coalesce("enc_net", ZERO.cast(DecimalType(30, 4))))
+        "enc_net", F.coalesce("enc_net", zero().cast(DecimalType(30, 4))))
     person_rel = (rel_rows.select("person_id", "enc_id", "enc_net").distinct()
                   .groupBy("person_id").agg(F.sum("enc_net").alias("rel_net")))
 
     full_calls = (full.select("call_id", "person_id").distinct()
                   .join(full_net, "person_id", "left").join(person_rel, "person_id", "left")
-                  .groupBy("call_id").agg(F.max(F.coalesce("full_net", ZERO)).alias("__full"),
+                  .groupBy("call_id").agg(F.max(F.coalesce("full_net", zero())).alias("__full"),
                                           F.max("rel_net").alias("__rel")))
     full_value = full_calls.select(
         "call_id", F.lit("full_credit").alias("credit"),
-        (F.col("__full") - F.coalesce("__rel", ZERO)).cast(DecimalType(30, 4)).alias("value"))
+        (F.col("__full") - F.coalesce("__rel", zero())).cast(DecimalType(30, 4)).alias("value"))
     rel_value = (rel_rows.select("call_id", "enc_id", "enc_net").distinct()
                  .groupBy("call_id").agg(F.sum("enc_net").cast(DecimalType(30, 4)).alias("value"))
                  .select("call_id", F.lit("rel_credit").alias("credit"), "value"))
