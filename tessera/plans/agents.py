@@ -112,3 +112,4 @@ def publish_agent_month(spark: SparkSession, root: str, out_dir: str | None = No
 
 def run_agent_month_publish(spark, root):
     return publish_agent_month(spark, root)
+

@@ -25,10 +25,17 @@ def sink_append(df: DataFrame, path: str, load_time=None) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+CSV_OPTIONS = {
+    "header": "true",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
+
 def sink_csv(df: DataFrame, path: str) -> DataFrame:
-    """Write CSV with a header; return what is read back with the same schema."""
-    df.write.mode("overwrite").option("header", True).csv(path)
-    return df.sparkSession.read.schema(df.schema).option("header", True).csv(path)
+    """Write CSV with a header (microsecond timestamps); return what is read back with the same schema."""
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    return df.sparkSession.read.schema(df.schema).options(**CSV_OPTIONS).csv(path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_col: str) -> DataFrame:
