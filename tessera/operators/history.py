@@ -118,12 +118,17 @@ def phone_change_diff(history: DataFrame, person: DataFrame, day) -> DataFrame:
     changed = changed_rows(person, day).select("person_id").distinct()
     known = history.select("person_id").distinct()
     people = changed.join(known, "person_id", "left_semi")
-    new = (phone_directory(person.join(people, "person_id", "left_semi"), include_cell=True)
-           .select(F.col("person_id").alias("__np"), F.col("phone").alias("new_phone"),
-                   F.col("slot").alias("new_slot")))
-    old = (history.where(F.col("status").isNull()).join(people, "person_id", "left_semi")
-           .select(F.col("person_id").alias("__op"), F.col("phone").alias("old_phone"),
-                   F.col("slot").alias("old_slot")))
+    new = phone_directory(person.join(people, "person_id", "left_semi"), include_cell=True)
+    old = history.where(F.col("status").isNull()).join(people, "person_id", "left_semi")
+    return diff_phone_rows(old, new)
+
+
+def diff_phone_rows(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Pair old and new (person_id, phone, slot) rows and label each difference; 'same' is dropped."""
+    new = new.select(F.col("person_id").alias("__np"), F.col("phone").alias("new_phone"),
+                     F.col("slot").alias("new_slot"))
+    old = old.select(F.col("person_id").alias("__op"), F.col("phone").alias("old_phone"),
+                     F.col("slot").alias("old_slot"))
     by_phone = new.join(old, (F.col("__np") == F.col("__op")) & (F.col("new_phone") == F.col("old_phone")), "full")
     by_phone = by_phone.select(F.coalesce("__np", "__op").alias("person_id"),
                                "old_phone", "old_slot", "new_phone", "new_slot")
