@@ -125,17 +125,20 @@ def procedure_history(appointments: DataFrame, event_types: DataFrame) -> DataFr
         F.count(F.lit(1)).alias("procedures"), F.countDistinct("event_id").alias("distinct_events"))
 
 
+def _yes(c: str) -> F.Column:
+    return F.coalesce(F.col(c) == "Y", F.lit(False))
+
+
 def appointment_profile(person: DataFrame, appointments: DataFrame) -> DataFrame:
     """Per person: first booking, appointment span, practices, kept count and ever-flags."""
-    yes = lambda c: F.coalesce(F.col(c) == "Y", F.lit(False))
     agg = _undeleted(appointments).groupBy("person_id").agg(
         F.to_date(F.min("create_timestamp")).alias("first_booked"),
         F.min("appt_date").alias("first_appt"), F.max("appt_date").alias("last_appt"),
         F.countDistinct("practice_id").alias("practices"),
-        F.count(F.when(yes("appt_kept_ind"), 1)).alias("kept"),
-        F.bool_or(yes("cancel_ind")).alias("ever_cancelled"),
-        F.bool_or(yes("intrf_no_show_ind")).alias("ever_no_show"),
-        F.bool_or(yes("confirm_ind")).alias("ever_confirmed"))
+        F.count(F.when(_yes("appt_kept_ind"), 1)).alias("kept"),
+        F.bool_or(_yes("cancel_ind")).alias("ever_cancelled"),
+        F.bool_or(_yes("intrf_no_show_ind")).alias("ever_no_show"),
+        F.bool_or(_yes("confirm_ind")).alias("ever_confirmed"))
     rows = person.select("person_id").join(agg, "person_id", "left")
     return rows.select("person_id", "first_booked", "first_appt", "last_appt",
                        F.coalesce("practices", F.lit(0)).cast("long").alias("practices"),

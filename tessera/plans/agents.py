@@ -113,3 +113,38 @@ def publish_agent_month(spark: SparkSession, root: str, out_dir: str | None = No
 def run_agent_month_publish(spark, root):
     return publish_agent_month(spark, root)
 
+
+
+# DuckDB statements of what the roster, status and active-agent jobs return.
+AGENT_ROSTER_SQL = r"""
+SELECT user_id AS agent_id, first_name,
+  regexp_replace(trim(last_name), '^(cth-|temp-)\s*', '', 'i') AS last_name,
+  CASE WHEN upper(trim(last_name)) LIKE 'CTH-%' THEN 'CTH'
+       WHEN upper(trim(last_name)) LIKE 'TEMP-%' THEN 'TEMP' ELSE 'FTE' END AS employee_type,
+  delete_ind, create_timestamp
+FROM users
+WHERE len(list_filter(coalesce(groups, []::VARCHAR[]), lambda g: lower(g) LIKE 'call center%')) > 0
+"""
+
+APPOINTMENT_STATUS_SQL = """
+WITH roster AS ({roster})
+SELECT a.appt_id, a.person_id, a.enc_id, a.created_by AS agent_id, a.create_timestamp AS booked_at, a.appt_date,
+  a.location_id, a.event_id,
+  trim(CASE WHEN strpos(l.location_name, ' - ') > 0 THEN substr(l.location_name, 1, strpos(l.location_name, ' - ') - 1)
+            ELSE l.location_name END) AS brand,
+  CASE WHEN a.appt_date >= DATE '2024-01-15' THEN 'expected'
+       WHEN a.appt_kept_ind = 'Y' THEN 'kept' WHEN a.appt_kept_ind = 'N' THEN 'unkept' END AS status
+FROM appointments a LEFT JOIN locations l ON a.location_id = l.location_id
+WHERE coalesce(a.delete_ind, 'N') <> 'Y' AND a.person_id IS NOT NULL
+  AND a.created_by IN (SELECT agent_id FROM roster)
+""".format(roster=AGENT_ROSTER_SQL)
+
+ACTIVE_AGENT_COUNT_SQL = """
+WITH roster AS ({roster}),
+per_agent AS (
+  SELECT CAST(date_trunc('month', create_timestamp) AS DATE) AS month, created_by, count(*) AS n
+  FROM appointments
+  WHERE coalesce(delete_ind, 'N') <> 'Y' AND created_by IN (SELECT agent_id FROM roster)
+  GROUP BY 1, 2)
+SELECT month, count(*) FILTER (WHERE n > 10) AS active_agents FROM per_agent GROUP BY month
+""".format(roster=AGENT_ROSTER_SQL)

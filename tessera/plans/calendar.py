@@ -67,3 +67,14 @@ def run_growth_vs_base_years(spark, root):
 
 def run_year_over_year(spark, root):
     return C.year_over_year(Funnel(spark, root).report())
+
+
+# DuckDB statement of the date spine: every day from the first to the last date plus 180.
+DATE_SPINE_SQL = """
+WITH d AS (
+  SELECT appt_date AS x FROM appointments
+  UNION ALL SELECT CAST(create_timestamp AS DATE) FROM appointments)
+SELECT CAST(g.date AS DATE) AS date
+FROM (SELECT min(x) AS lo, max(x) + 180 AS hi FROM d) s,
+     LATERAL (SELECT unnest(generate_series(s.lo, s.hi, INTERVAL 1 DAY)) AS date) g
+"""

@@ -84,3 +84,33 @@ def publish_person_phones(spark: SparkSession, root: str, run_date=AS_OF, out_di
 
 def run_update_person_phones(spark, root):
     return publish_person_phones(spark, root)
+
+
+# DuckDB statements of what the daily-change pick and the e-mail seed return.
+CHANGED_ROWS_SQL = """
+SELECT person_id,
+  CASE WHEN create_timestamp >= TIMESTAMP '2024-01-14 00:00:00' THEN 'created' ELSE 'modified' END AS change,
+  email_address, home_phone, sec_home_phone, day_phone, alt_phone, cell_phone, create_timestamp, modify_timestamp
+FROM person
+WHERE (create_timestamp >= TIMESTAMP '2024-01-14 00:00:00' AND create_timestamp < TIMESTAMP '2024-01-15 00:00:00')
+   OR (modify_timestamp >= TIMESTAMP '2024-01-14 00:00:00' AND modify_timestamp < TIMESTAMP '2024-01-15 00:00:00')
+"""
+
+
+def _email_seed_sql(validate_emails_sql: str) -> str:
+    return f"""
+WITH v AS ({validate_emails_sql})
+SELECT p.person_id, lower(trim(p.email_address)) AS email, true AS email_validity,
+  TIMESTAMP '2024-01-01 00:00:00' AS insert_date, coalesce(p.modify_timestamp, p.create_timestamp) AS record_date,
+  CAST(NULL AS VARCHAR) AS status, CAST(NULL AS TIMESTAMP) AS modify_date
+FROM person p JOIN v ON p.person_id = v.person_id
+WHERE p.create_timestamp < TIMESTAMP '2023-12-31 00:00:00' AND v.is_valid
+"""
+
+
+def _seed_sql() -> str:
+    from tessera.plans.quality import VALIDATE_EMAILS_SQL
+    return _email_seed_sql(VALIDATE_EMAILS_SQL)
+
+
+EMAIL_HISTORY_SEED_SQL = _seed_sql()

@@ -72,3 +72,61 @@ def publish_person_master(spark: SparkSession, root: str, out_dir: str | None =
 
 def run_person_master_publish(spark, root):
     return publish_person_master(spark, root)
+
+
+# DuckDB statements of what the directory, history, profile and preference jobs return.
+PHONE_DIRECTORY_SQL = """
+WITH slots AS (
+  SELECT person_id, home_phone AS phone, 1 AS slot FROM person
+  UNION ALL SELECT person_id, sec_home_phone, 2 FROM person
+  UNION ALL SELECT person_id, day_phone, 3 FROM person
+  UNION ALL SELECT person_id, alt_phone, 4 FROM person),
+kept AS (
+  SELECT person_id, phone, CAST(min(slot) AS INTEGER) AS slot FROM slots
+  WHERE phone IS NOT NULL AND trim(phone) <> '' AND length(phone) >= 10 AND phone > '1111111111'
+  GROUP BY person_id, phone)
+SELECT person_id, phone, slot, count(*) OVER (PARTITION BY person_id) AS phone_count FROM kept
+"""
+
+PROCEDURE_HISTORY_SQL = """
+SELECT a.person_id, min(a.appt_date) AS first_procedure, max(a.appt_date) AS last_procedure,
+  count(*) AS procedures, count(DISTINCT a.event_id) AS distinct_events
+FROM appointments a
+WHERE a.appt_kept_ind = 'Y' AND coalesce(a.delete_ind, 'N') <> 'Y' AND a.person_id IS NOT NULL
+  AND a.event_id IN (SELECT event_id FROM event_types WHERE strpos(event, '*') > 0)
+GROUP BY a.person_id
+"""
+
+APPOINTMENT_PROFILE_SQL = """
+WITH a AS (SELECT * FROM appointments WHERE coalesce(delete_ind, 'N') <> 'Y'),
+g AS (
+  SELECT person_id, CAST(min(create_timestamp) AS DATE) AS first_booked, min(appt_date) AS first_appt,
+    max(appt_date) AS last_appt, count(DISTINCT practice_id) AS practices,
+    count(*) FILTER (WHERE appt_kept_ind = 'Y') AS kept,
+    bool_or(coalesce(cancel_ind = 'Y', false)) AS ever_cancelled,
+    bool_or(coalesce(intrf_no_show_ind = 'Y', false)) AS ever_no_show,
+    bool_or(coalesce(confirm_ind = 'Y', false)) AS ever_confirmed
+  FROM a GROUP BY person_id)
+SELECT p.person_id, g.first_booked, g.first_appt, g.last_appt, coalesce(g.practices, 0) AS practices,
+  coalesce(g.kept, 0) AS kept, coalesce(g.ever_cancelled, false) AS ever_cancelled,
+  coalesce(g.ever_no_show, false) AS ever_no_show, coalesce(g.ever_confirmed, false) AS ever_confirmed
+FROM person p LEFT JOIN g ON p.person_id = g.person_id
+"""
+
+PREFERRED_LOCATION_SQL = """
+WITH k AS (
+  SELECT a.person_id, a.location_id, coalesce(l.alias, trim(l.location_name)) AS name
+  FROM appointments a LEFT JOIN locations l ON a.location_id = l.location_id
+  WHERE a.appt_kept_ind = 'Y' AND coalesce(a.delete_ind, 'N') <> 'Y' AND a.person_id IS NOT NULL),
+per_name AS (
+  SELECT person_id, name, count(*) AS visits, min(location_id) AS loc FROM k GROUP BY person_id, name),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY person_id ORDER BY visits DESC, loc ASC NULLS LAST) AS rn,
+    sum(visits) OVER (PARTITION BY person_id) AS total
+  FROM per_name),
+locs AS (SELECT person_id, count(DISTINCT location_id) AS locations FROM k GROUP BY person_id)
+SELECT r.person_id, r.name AS preferred, r.visits, round(CAST(r.visits AS DOUBLE) / r.total, 2) AS share,
+  l.locations
+FROM ranked r JOIN locs l ON r.person_id = l.person_id
+WHERE r.rn = 1
+"""

@@ -188,3 +188,19 @@ def publish_page_value(spark: SparkSession, root: str, out_dir: str | None = Non
 
 def run_page_value_publish(spark, root):
     return publish_page_value(spark, root)
+
+
+# DuckDB statement of the per-patient, per-encounter money from posted transactions.
+NET_REVENUE_SQL = """
+WITH lines AS (
+  SELECT l.* FROM ledger_lines l
+  WHERE l.charge_id IS NULL OR l.charge_id NOT IN (SELECT charge_id FROM charges WHERE link_id IS NOT NULL)),
+j AS (
+  SELECT t.person_id, l.source_id, t.type, coalesce(l.paid_amt, 0) AS paid, coalesce(l.adj_amt, 0) AS adj
+  FROM lines l JOIN transactions t ON l.trans_id = t.trans_id WHERE t.post_ind = 'Y'),
+g AS (
+  SELECT person_id, source_id AS enc_id, CAST(-sum(paid) AS DECIMAL(29, 4)) AS received,
+    CAST(coalesce(-sum(adj) FILTER (WHERE type = 'R'), 0) AS DECIMAL(29, 4)) AS refunds
+  FROM j GROUP BY person_id, source_id)
+SELECT person_id, enc_id, received, refunds, CAST(received + refunds AS DECIMAL(30, 4)) AS net FROM g
+"""
