@@ -58,12 +58,22 @@ def zip5(col) -> F.Column:
 
 
 def enrich_zip(person: DataFrame, zips: DataFrame) -> DataFrame:
-    """Five-character ZIP with city and county from a caller-supplied lookup."""
-    lookup = (zips.groupBy(F.col("zip").cast("string").alias("zip5"))
+    """Five-character ZIP with city and county from a caller-supplied lookup.
+
+    A zip listed more than once keeps its smallest (city, county).  People
+    without a ZIP skip the join entirely, so a large NULL group never lands on
+    one join task; the lookup side is reduced to one row per zip first, which
+    keeps it small enough for Spark to broadcast when its size allows.
+    """
+    lookup = (zips.where(F.col("zip").isNotNull())
+              .groupBy(F.col("zip").cast("string").alias("zip5"))
               .agg(F.min(F.struct("city", "county")).alias("__c"))
               .select("zip5", F.col("__c.city").alias("city"), F.col("__c.county").alias("county")))
     rows = person.select("person_id", zip5("zip").alias("zip5"))
-    return rows.join(lookup, "zip5", "left").select("person_id", "zip5", "city", "county")
+    known = rows.where(F.col("zip5").isNotNull()).join(lookup, "zip5", "left")
+    unknown = rows.where(F.col("zip5").isNull()).select(
+        "zip5", "person_id", F.lit(None).cast("string").alias("city"), F.lit(None).cast("string").alias("county"))
+    return known.unionByName(unknown).select("person_id", "zip5", "city", "county")
 
 
 def contact_quality_report(person: DataFrame, domains=None, area_codes=None) -> DataFrame:
