@@ -234,6 +234,26 @@ def event_volume(allocated: DataFrame, appointments: DataFrame, event_types: Dat
                         "event").agg(F.count(F.lit(1)).alias("appointments"))
 
 
+def payer_mix(outcomes: DataFrame, encounter_payers: DataFrame, payers: DataFrame) -> DataFrame:
+    """Resolved appointments that have an encounter, counted by date, brand and primary payer.
+
+    ``encounter_payers`` gives each encounter's primary payer (enc_id, payer_id);
+    ``payers`` names them (payer_id, payer_name).  Uninsured encounters, with no
+    payer row or a payer id that names nothing, count under a NULL payer.
+    Counts are taken per payer id before the names are attached, so only the
+    small aggregate meets the payer dimension.
+    """
+    primary = encounter_payers.groupBy("enc_id").agg(F.min("payer_id").alias("payer_id"))
+    rows = outcomes.where(F.col("enc_id").isNotNull()).select("enc_id", "appt_date", "brand")
+    counted = (rows.join(primary, "enc_id", "left")
+               .groupBy("appt_date", "brand", "payer_id").agg(F.count(F.lit(1)).alias("__n")))
+    names = payers.groupBy("payer_id").agg(F.min("payer_name").alias("payer_name"))
+    out = counted.join(names, "payer_id", "left")
+    return (out.groupBy("appt_date", "brand", "payer_name")
+            .agg(F.sum("__n").alias("appointments"))
+            .select("appt_date", "brand", "payer_name", "appointments"))
+
+
 def active_agent_count(appointments: DataFrame, roster: DataFrame, threshold: int = 10) -> DataFrame:
     """Agents with more than ``threshold`` bookings in each month of booking."""
     agents = roster.select(F.col("agent_id").alias("created_by")).distinct()
