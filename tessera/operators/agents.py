@@ -254,6 +254,31 @@ def payer_mix(outcomes: DataFrame, encounter_payers: DataFrame, payers: DataFram
             .select("appt_date", "brand", "payer_name", "appointments"))
 
 
+def provider_change_log(providers: DataFrame, team: DataFrame) -> DataFrame:
+    """A create and a modify event for each provider record touched by a current team member, newest first.
+
+    ``providers`` holds (provider_id, created_by, create_timestamp, modified_by,
+    modify_timestamp, delete_ind, degree); ``team`` the roster (agent_id,
+    first_name, delete_ind).  Only undeleted team members count.  Events that
+    look alike (same time, agent, flag, degree and type) are merged, as a
+    distinct union does.  The team is a small dimension; the events are
+    range-sorted by time, so the ordering is spread over many tasks.
+    """
+    members = team.where(not_yes("delete_ind")).select(
+        F.col("agent_id").alias("__by"), F.col("first_name").alias("agent_first_name")).distinct()
+
+    def events(by: str, at: str, kind: str) -> DataFrame:
+        return (providers.where(F.col(by).isNotNull())
+                .select(F.col(by).alias("__by"), F.col(at).alias("event_time"), "delete_ind", "degree")
+                .join(members, "__by", "inner")
+                .select("event_time", "agent_first_name", "delete_ind", "degree", F.lit(kind).alias("event_type")))
+
+    both = events("created_by", "create_timestamp", "create").unionByName(
+        events("modified_by", "modify_timestamp", "modify")).distinct()
+    return both.orderBy(F.col("event_time").desc_nulls_last(), "agent_first_name", "event_type", "degree",
+                        "delete_ind")
+
+
 def active_agent_count(appointments: DataFrame, roster: DataFrame, threshold: int = 10) -> DataFrame:
     """Agents with more than ``threshold`` bookings in each month of booking."""
     agents = roster.select(F.col("agent_id").alias("created_by")).distinct()
