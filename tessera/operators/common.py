@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import ensure_checkpoint_dir
+
 
 def _keys(keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -71,6 +73,12 @@ def group_sequence(df: DataFrame, group_cols, order_cols: Sequence[str], out: st
               .withColumn("__slice", F.spark_partition_id()))
     local_w = Window.partitionBy("__slice", *group_cols).orderBy(*order_cols)
     ranged = ranged.withColumn("__local", F.row_number().over(local_w) - 1)
+    # The numbered slices feed three branches below; a reliable checkpoint
+    # in the session's checkpoint folder computes the input and its range
+    # shuffle once and gives each branch a short lineage that survives the
+    # loss of an executor.
+    ensure_checkpoint_dir(spark)
+    ranged = ranged.checkpoint(eager=True)
     gstruct = F.struct(*[F.col(c) for c in group_cols])
     edges = (ranged.groupBy("__slice").agg(F.min(gstruct).alias("lo"), F.max(gstruct).alias("hi"))
              .select(F.explode(F.array("lo", "hi")).alias("g")).select("g.*").distinct())
