@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import agents as K
-from tessera.session import output_path
+from tessera.session import materialize, output_path
 from tessera.sources.sinks import sink_overwrite
 from tessera.sources.tables import Tables
 
@@ -100,9 +100,12 @@ def run_active_agent_count(spark, root):
 def publish_agent_month(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Publish the agent-month productivity table and the agent directory (both overwritten)."""
     p = AgentPipeline(spark, root)
-    allocated = p.allocated()
-    monthly = p.monthly()
-    tenure = K.agent_tenure(allocated, monthly)
+    # Both tables read the allocated bookings, the monthly activity and the
+    # tenure; each is computed once.
+    allocated = materialize(p.allocated())
+    monthly = materialize(K.agent_monthly_activity(K.agent_daily_presence(
+        allocated.select("agent_id", "booked_at"))))
+    tenure = materialize(K.agent_tenure(allocated, monthly))
     roster = p.roster()
     table = K.agent_month_table(monthly, tenure, roster, allocated)
     base = out_dir or output_path(spark, "call_centre")

@@ -70,3 +70,14 @@ def output_root(spark: SparkSession) -> str:
 
 def output_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(output_root(spark), *parts)
+
+
+def materialize(df):
+    """Compute ``df`` once into the session's checkpoint folder and return a frame reading it.
+
+    Used where one intermediate feeds several outputs: each output then reads
+    the stored rows instead of planning the whole chain again, and the short
+    lineage survives the loss of an executor.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
