@@ -12,7 +12,7 @@ from tessera.operators import funnel as N
 from tessera.operators import identity as I
 from tessera.operators import revenue as R
 from tessera.operators import web_value as W
-from tessera.session import output_path
+from tessera.session import materialize, output_path
 from tessera.sources.sinks import replace_partitions, sink_overwrite
 from tessera.sources.tables import Tables
 
@@ -64,8 +64,10 @@ class PaidCalls:
         return R.shared_phone_exclusions(c, m, self.t.person)
 
     def roi(self, risk=None) -> DataFrame:
-        m = self.matches(risk)
-        c = self.conversions(m)
+        # The matches feed the conversions, the exclusions and the totals, and
+        # the conversions feed the last two; each is computed once.
+        m = materialize(self.matches(risk))
+        c = materialize(self.conversions(m))
         e = self.exclusions(m, c)
         return R.paid_call_roi(m, e, c, self.callers(), self.t.ledger_lines, self.t.transactions, self.t.charges)
 
