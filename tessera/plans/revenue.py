@@ -161,7 +161,8 @@ class PageValue:
         return W.call_credit(self.t.calls, self.t.pageviews, I.phone_directory(self.t.person), self.t.appointments)
 
     def values(self, credits=None) -> DataFrame:
-        c = credits if credits is not None else self.credits()
+        # The credited calls feed five branches of the valuation; compute them once.
+        c = materialize(credits if credits is not None else self.credits())
         return W.call_value(c, self.t.ledger_lines, self.t.transactions, self.t.charges)
 
     def pages(self, values=None) -> DataFrame:
