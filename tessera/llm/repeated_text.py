@@ -204,10 +204,9 @@ def _cut(source):
             begins = gone & ~np.append(False, gone[:-1])[: len(gone)]
             inner = offsets[:-1][offsets[:-1] < len(data)]
             begins[inner] = gone[inner]
-            total = lambda mask: np.diff(np.append(0, np.cumsum(mask))[offsets])
-            removed = total(gone)
+            removed, spans = (np.diff(np.append(0, np.cumsum(mask))[offsets]) for mask in (gone, begins))
             sizes = np.diff(offsets)
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(sizes), pa.array(removed), pa.array(total(begins)), arrays.binary_array(data[~gone], np.cumsum(sizes - removed))], schema=schema)
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(sizes), pa.array(removed), pa.array(spans), arrays.binary_array(data[~gone], np.cumsum(sizes - removed))], schema=schema)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
