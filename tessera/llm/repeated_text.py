@@ -209,22 +209,12 @@ def _cut(source):
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(sizes), pa.array(removed), pa.array(spans), arrays.binary_array(data[~gone], np.cumsum(sizes - removed))], schema=schema)
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """Cut out every byte covered by a string of 100 bytes that also starts earlier.
-
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns per
-    input row ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and
-    ``kept`` (the remaining bytes, which may end inside a character). A null text is
-    empty. Repeated rows count as one document and get the same result; rows that
-    share an id but not the text are ordered by a hash of the text; rows without an
-    id come last in the order.
-    """
-    ensure_checkpoint_dir(docs.sparkSession)
-    last = (1 << 63) - 1
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(last)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+def _with_ranges(texts: DataFrame) -> DataFrame:
+    """Add ``tag`` and the covered ``ranges`` to rows with ``doc_id`` and ``text``, neither of them null."""
+    ensure_checkpoint_dir(texts.sparkSession)
     texts = texts.withColumn("tag", F.xxhash64("text").bitwiseAND(0x3FFFFFF))
     marks = (
-        texts.mapInArrow(_anchor_rows, "doc_id long, place long, gram long, around long")
+        texts.select("doc_id", "text", "tag").mapInArrow(_anchor_rows, "doc_id long, place long, gram long, around long")
         .repartition("gram")
         .sortWithinPartitions("gram", "around", "doc_id", "place")
         .mapInArrow(_sort_out, "doc_id long, place long, gram long, repeated boolean")
@@ -235,6 +225,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     spots = marks.where("not repeated").groupBy("doc_id", tag).agg(F.collect_list(F.struct("place", "gram")).alias("spots"))
     compared = (
         dealt.join(spots, ["doc_id", "tag"])
+        .select("doc_id", "text", "spots")
         .mapInArrow(_surroundings, "gram long, doc_id long, place long, text binary")
         .repartition("gram")
         .sortWithinPartitions("gram")
@@ -243,13 +234,53 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     offset = F.col("place").bitwiseAND(OFFSET)
     whole = marks.where("repeated").select("doc_id", (F.col("place") - F.least(offset, F.lit(REACH))).alias("start"), (F.col("place") + LENGTH).alias("stop"))
     ranges = whole.union(compared).groupBy("doc_id", F.shiftright("start", TAG_SHIFT).alias("tag")).agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
+    return dealt.join(ranges, ["doc_id", "tag"], "left")
+
+
+LAST = (1 << 63) - 1
+
+
+def remove_repeats(docs: DataFrame) -> DataFrame:
+    """Cut out every byte covered by a string of 100 bytes that also starts earlier.
+
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns per
+    input row ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and
+    ``kept`` (the remaining bytes, which may end inside a character). A null text is
+    empty. Repeated rows count as one document and get the same result; rows that
+    share an id but not the text are ordered by a hash of the text; rows without an
+    id come last in the order.
+    """
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     return (
-        dealt.join(ranges, ["doc_id", "tag"], "left")
+        _with_ranges(texts)
         .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
-        .withColumn("doc_id", F.when(F.col("doc_id") != last, F.col("doc_id")))
+        .withColumn("doc_id", F.when(F.col("doc_id") != LAST, F.col("doc_id")))
     )
 
 
+def cut_repeats(docs: DataFrame) -> DataFrame:
+    """The documents, with all their columns, without repeated text.
+
+    Follows ``remove_repeats``; a character that a cut went through goes as a whole.
+    Documents that lose everything but white space are left out, while those that
+    lose nothing stay as they are, null and empty ones included.
+    """
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), F.struct(*docs.columns).alias("row"))
+
+    def cut(source):
+        for batch in arrays.batches(source):
+            row = batch.column("row")
+            own, done = [row.field(i) for i in range(row.type.num_fields)], pa.Table.from_batches(_cut([batch]))
+            removed = done.column("n_removed").to_pylist()
+            kept = [k.decode("utf-8", "ignore") if n else t for k, n, t in zip(done.column("kept").to_pylist(), removed, own[place].to_pylist(), strict=True)]
+            own[place] = pa.array(kept, own[place].type)
+            stays = pa.array([not n or bool(k.strip()) for n, k in zip(removed, kept, strict=True)])
+            yield pa.RecordBatch.from_arrays(own, docs.columns).filter(stays)
+
+    place = docs.columns.index("text")
+    return _with_ranges(texts).select("doc_id", "text", "ranges", "row").mapInArrow(cut, docs.schema)
+
+
 def repeated_text_report(spark, root: str) -> DataFrame:
     """What is left of each document once earlier text is cut out, as sizes and a digest."""
     left = remove_repeats(spark.read.parquet(f"{root}/documents.parquet"))

@@ -214,6 +214,21 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return _scored(docs.select("doc_id", "text"), model).select("doc_id", score.alias("score"), "passages")
 
 
+def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Keep rows, with all their columns, whose text scores under one half."""
+    score = _score(model)
+
+    def keep(source):
+        for batch in source:
+            # Columns may share a name, so the text is found by place.
+            texts = pa.RecordBatch.from_arrays([pa.nulls(batch.num_rows, pa.int64()), batch.column(place)], ["doc_id", "text"])
+            surprise = np.concatenate([b.column("surprise").to_numpy() for b in score([texts])] or [np.zeros(0)])
+            yield batch.filter(pa.array(model.intercept + model.slope * surprise < 0))
+
+    place = docs.columns.index("text")
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def toxicity_report(spark, root: str) -> DataFrame:
     """Score every document; a fifth of the ids, by checksum, is held out of training."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
