@@ -41,7 +41,7 @@ def email_rule(col) -> Column:
             .when(e.contains(" "), F.lit("space"))
             .when(e.rlike(_BAD_CHARS), F.lit("bad_char"))
             .when(e.rlike("(?s)" + _BAD_DOMAIN_CHARS), F.lit("bad_domain_char"))
-            .when(e.rlike(r"(?s)^[-_.+]|[-_.+]$"), F.lit("bad_edge"))
+            .when(e.rlike(r"(?s)^[-_.+]|[-_.+]\z"), F.lit("bad_edge"))
             .when(e.rlike(r"[\[\]]"), F.lit("bracket"))
             .when(e.rlike("(?s)@.*@"), F.lit("two_at"))
             .when(~e.rlike(r"(?s)^.+@.+\..+$"), F.lit("shape")))
@@ -72,7 +72,7 @@ def clean_phone(col) -> Column:
 
 def phone_is_valid(cleaned: Column, area_codes=None) -> Column:
     codes = list(area_codes) if area_codes is not None else DEFAULT_AREA_CODES
-    return F.coalesce(cleaned.rlike("^[0-9]{10}$") & F.substring(cleaned, 1, 3).isin(codes), F.lit(False))
+    return F.coalesce(cleaned.rlike(r"^[0-9]{10}\z") & F.substring(cleaned, 1, 3).isin(codes), F.lit(False))
 
 
 def area_region_map(area_regions=None) -> Column:

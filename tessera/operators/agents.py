@@ -37,7 +37,7 @@ def agent_roster(users: DataFrame, pattern: str = "call center%", include=(), ex
 
     Surname markers CTH- and TEMP- give the employee type and are removed.
     """
-    pat = pattern.lower().replace("'", "''")
+    pat = pattern.lower()
     in_group = F.exists(F.coalesce(F.col("groups"), F.array().cast("array<string>")),
                         lambda g: F.lower(g).like(pat))
     match = in_group
@@ -120,8 +120,10 @@ def money_aggs():
 
 def allocate_encounter_revenue(outcomes: DataFrame, money: DataFrame, locations: DataFrame) -> DataFrame:
     """Split each encounter's received and refunds equally over its resolved appointments."""
-    rows = attach_aggs(outcomes, "enc_id", F.count(F.lit(1)).alias("__k"), null_keys=True)
-    rows = rows.join(money, "enc_id", "left")
+    # Appointments without an encounter get no money; a key of their own spreads them over all tasks.
+    own = F.coalesce(F.col("enc_id").cast("string"), F.concat(F.lit("none "), F.col("appt_id").cast("string")))
+    rows = attach_aggs(outcomes.withColumn("__e", own), "__e", F.count(F.lit(1)).alias("__k"))
+    rows = rows.join(money.where("enc_id is not null").withColumn("__e", F.col("enc_id").cast("string")).drop("enc_id"), "__e", "left")
     zero = F.lit(0).cast(DecimalType(29, 2))
 
     def share(col):

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import as_date, holiday_frame, is_weekday, month_start
+from tessera.operators.common import null_safe_join
 
 
 def appointment_span(appointments: DataFrame) -> DataFrame:
@@ -153,10 +154,9 @@ def growth_vs_base_years(report: DataFrame, projected: DataFrame, year: int = 20
          .groupBy("brand", F.year("dos").cast("int").alias("base_year")).agg(F.count(F.lit(1)).alias("actual")))
     brands = (p.select("brand").unionByName(a.select("brand"))).distinct()
     bases = spark.createDataFrame([(year - 1,), (year - 2,)], "base_year int")
-    rows = (brands.join(F.broadcast(bases), F.lit(True), "inner")
-            .join(p, ["brand"], "left")
-            .join(a, ["brand", "base_year"], "left")
-            .withColumn("actual", F.coalesce("actual", F.lit(0)).cast("long")))
+    rows = brands.join(F.broadcast(bases), F.lit(True), "inner")
+    rows = null_safe_join(null_safe_join(rows, p, "brand"), a, ["brand", "base_year"])
+    rows = rows.withColumn("actual", F.coalesce("actual", F.lit(0)).cast("long"))
     ratio = F.col("projected") / F.col("actual") - 1
     ok = (F.col("projected") > 3) & (F.col("actual") > 3)
     growth = F.when(F.col("base_year") == year - 1, F.when(ok & (ratio < 2), ratio)).otherwise(F.when(ok, ratio))
@@ -171,7 +171,7 @@ def year_over_year(report: DataFrame, year: int = 2023) -> DataFrame:
     prev = (yearly.where(F.col("year") < year).groupBy("brand")
             .agg(F.max(F.struct("year", "n")).alias("__p"))
             .select("brand", F.col("__p.n").alias("prev")))
-    rows = cur.join(prev, "brand", "left")
+    rows = null_safe_join(cur, prev, "brand")
     g = (F.col("cur") - F.col("prev")) / F.col("prev")
     growth = F.when((F.col("cur") > 0) & (F.col("prev") > 0) & (g <= 1), g)
     return rows.select("brand", F.col("cur").cast("long"), F.col("prev").cast("long"),

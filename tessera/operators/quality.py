@@ -116,10 +116,10 @@ def answer_status() -> F.Column:
 
 def search_calls(calls: DataFrame, status: str | None = None, device: str | None = None) -> DataFrame:
     """Calls with an answer status, optionally only one status and one device type."""
-    rows = unique_calls(calls).withColumn("status", answer_status())
+    rows = calls.withColumn("status", answer_status())
     if status is not None:
         rows = rows.where(F.col("status") == status)
     if device is not None:
         rows = rows.where(F.lower("device_type") == device.lower())
-    return rows.select("id", "company_id", "status", "device_type", "start_time", "created_at",
+    return unique_calls(rows).select("id", "company_id", "status", "device_type", "start_time", "created_at",
                        "customer_phone_number", "duration")

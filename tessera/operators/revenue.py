@@ -27,7 +27,7 @@ def unique_calls(calls: DataFrame) -> DataFrame:
 def paid_callers(calls: DataFrame) -> DataFrame:
     """One row per caller of paid-search calls with the first call's source and campaign."""
     paid = (F.lower("medium") == "cpc") | F.lower("utm_medium").isin("cpc", "paid")
-    rows = unique_calls(calls).where(paid).withColumn("caller", caller_number("customer_phone_number"))
+    rows = unique_calls(calls.where(paid)).withColumn("caller", caller_number("customer_phone_number"))
     first = F.min(F.struct("created_at", "id", "source", "utm_campaign", "company_name", "campaign"))
     agg = rows.groupBy("caller").agg(
         first.alias("__f"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.common import group_sequence
+from tessera.operators.common import group_sequence, null_safe_join
 
 
 def block_momentum(bars: DataFrame, n: int = 14, threshold: float = -70.0, order=("ts",)) -> DataFrame:
@@ -20,7 +20,7 @@ def block_momentum(bars: DataFrame, n: int = 14, threshold: float = -70.0, order
     blocks = blocks.where(F.col("__n") == n).drop("__n")
     last = blocks.groupBy("symbol").agg(F.max("block").alias("__last"))
     indicator = F.when(F.col("s") != -1, F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + F.col("s")))
-    rows = blocks.join(last, "symbol").withColumn("indicator", indicator)
+    rows = null_safe_join(blocks, last, "symbol", "inner").withColumn("indicator", indicator)
     return rows.select("symbol", "block", "s", "indicator",
                        F.coalesce(F.col("indicator") < threshold, F.lit(False)).alias("flagged"),
                        (F.col("block") == F.col("__last")).alias("latest"))
@@ -30,6 +30,6 @@ def position_price_gap(positions: DataFrame, quotes: DataFrame, tiebreak: str =
     """Latest ask (ties by larger ``tiebreak``) minus the average purchase price per held symbol."""
     latest = quotes.groupBy("symbol").agg(F.max(F.struct("ts", tiebreak, "ask")).alias("__q")).select(
         "symbol", F.col("__q.ask").alias("latest_ask"))
-    rows = positions.select("symbol", "average_buy_price").join(latest, "symbol", "left")
+    rows = null_safe_join(positions.select("symbol", "average_buy_price"), latest, "symbol")
     return rows.select("symbol", "average_buy_price", "latest_ask",
                        (F.col("latest_ask") - F.col("average_buy_price")).alias("gap"))

@@ -19,22 +19,26 @@ def call_credit(calls: DataFrame, pageviews: DataFrame, directory: DataFrame,
     """Pair calls that have page views with same-day bookings of the matched patient.
 
     ``first_appt`` is the person's earliest booking on or after any of their
-    calls, which is the earliest booking on or after their first call, so no
-    call-by-booking product is formed.
+    calls, which is the earliest booking on or after their first call. Calls are
+    reduced to one row per number and day before they meet people, and people meet
+    them through their bookings of that day. So a number shared by many people and
+    calls costs their sum, not their product.
     """
     viewed = pageviews.select(F.col("call_id").alias("id")).distinct()
     c = (unique_calls(calls).join(viewed, "id", "left_semi")
          .select(F.col("id").alias("call_id"), caller_number("customer_phone_number").alias("caller"),
                  F.to_date("created_at").alias("call_date")))
-    c = c.join(directory.select(F.col("phone").alias("caller"), "person_id").distinct(), "caller", "inner")
+    days = c.groupBy("caller", "call_date").agg(F.min("call_id").alias("call_id"))
+    people = directory.select(F.col("phone").alias("caller"), "person_id").distinct()
     books = (appointments.where((F.coalesce(F.col("delete_ind"), F.lit("N")) != "Y") & F.col("enc_id").isNotNull())
              .select("person_id", "enc_id", F.to_date("create_timestamp").alias("booked_date")))
-    first_call = c.groupBy("person_id").agg(F.min("call_date").alias("__first_call"))
+    first_day = days.groupBy("caller").agg(F.min("call_date").alias("__day"))
+    first_call = people.join(first_day, "caller").groupBy("person_id").agg(F.min("__day").alias("__first_call"))
     first_appt = (books.join(first_call, "person_id", "inner")
                   .where(F.col("booked_date") >= F.col("__first_call"))
                   .groupBy("person_id").agg(F.min("booked_date").alias("first_appt")))
-    same_day = c.join(books, (c["person_id"] == books["person_id"]) & (c["call_date"] == books["booked_date"]),
-                      "inner").drop(books["person_id"])
+    same_day = (people.join(books.distinct(), "person_id").withColumnRenamed("booked_date", "call_date")
+                .join(days, ["caller", "call_date"]))
     picked = first_per_group(same_day.select("caller", "person_id", "enc_id", "call_id", "call_date"),
                              ["caller", "person_id", "enc_id"], [F.col("call_id")])
     rows = picked.join(first_appt, "person_id", "inner")

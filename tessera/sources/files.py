@@ -20,6 +20,11 @@ def list_names(spark: SparkSession, root: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(path)]
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def latest_dated_name(names, stamp: str = PERIOD_STAMP) -> str | None:
     dated = [n for n in names if re.search(stamp, n) and not n.startswith(("_", "."))]
     return max(dated) if dated else None

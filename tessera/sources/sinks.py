@@ -1,19 +1,38 @@
 """Writing results: overwrite, append, CSV and partition-replacing snapshots.
 
-Writes go through Spark's file commit protocol: task output is staged and
-only moved into place when the job commits, so a failed or retried task never
-leaves partial files behind.
+A table is replaced by writing the new one beside it and then swapping the two
+names, so a failed job leaves the old table as it was. The replaced table stays
+beside the new one as ``_before_...`` until its owner removes it.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def publish(df: DataFrame, path: str) -> None:
+    """Write ``df`` beside ``path``, then put it in the place of what is there."""
+    context, run = df.sparkSession.sparkContext, uuid.uuid4().hex
+    target = context._jvm.org.apache.hadoop.fs.Path(path)
+    folder, name = target.getParent().toString(), target.getName()
+    fresh, before = (context._jvm.org.apache.hadoop.fs.Path(f"{folder}/_{kind}_{run}_{name.replace('=', '_')}") for kind in ("new", "before"))
+    df.write.parquet(fresh.toString())
+    fs = target.getFileSystem(context._jsc.hadoopConfiguration())
+    replaced = fs.exists(target)
+    if replaced and not fs.rename(target, before):
+        raise OSError(f"{path} cannot be moved aside")
+    if not fs.rename(fresh, target):
+        if replaced:
+            fs.rename(before, target)
+        raise OSError(f"{path} cannot be replaced")
+
+
 def sink_overwrite(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``df``; return the table as read back."""
-    df.write.mode("overwrite").parquet(path)
+    publish(df, path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -44,14 +63,8 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str) -> DataFram
     Rerunning with the same rows leaves the table unchanged, so a repeated
     daily or monthly run never duplicates a snapshot.
     """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(partition_col).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return spark.read.parquet(path)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def update_from_join(target: DataFrame, changes: DataFrame, keys, assignments: dict) -> DataFrame:
@@ -77,9 +90,8 @@ def write_snapshot(df: DataFrame, path: str, key_col: str, key_value) -> DataFra
     """Write ``df`` as the snapshot ``key_col=key_value`` of a history table and read it back.
 
     Other snapshots stay untouched, so a job never overwrites the snapshot it
-    read, and rerunning with the same key replaces only its own snapshot.
+    read, and rerunning with the same key replaces only its own snapshot, also
+    when nothing is left in it.
     """
-    snap = df.withColumn(key_col, F.lit(key_value))
-    spark = df.sparkSession
-    replace_partitions(snap, path, key_col)
-    return spark.read.parquet(path).where(F.col(key_col) == F.lit(key_value)).drop(key_col)
+    publish(df, f"{path.rstrip('/')}/{key_col}={key_value}")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{path.rstrip('/')}/{key_col}={key_value}")

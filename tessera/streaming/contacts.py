@@ -16,7 +16,7 @@ from tessera.functions.contact import email_rule
 from tessera.operators.common import first_per_group
 from tessera.operators.history import diff_phone_rows
 from tessera.operators.identity import phone_directory
-from tessera.sources.files import list_names
+from tessera.sources.files import list_names, path_exists
 from tessera.sources.schemas import PERSON
 from tessera.sources.sinks import write_snapshot
 
@@ -27,10 +27,8 @@ HISTORY_SCHEMA = ("person_id bigint, kind string, value string, slot int, status
 
 def previous_snapshot(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
     """The newest snapshot older than ``batch_id``, or an empty history."""
-    try:
-        names = list_names(spark, root)
-    except Exception:  # the table does not exist before the first batch
-        names = []
+    # Before the first batch there is no table. Any other fault must stop the batch.
+    names = list_names(spark, root) if path_exists(spark, root) else []
     ids = sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id="))
     older = [i for i in ids if i < batch_id]
     if not older:
