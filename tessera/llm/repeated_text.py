@@ -275,9 +275,9 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
             kept = [k.decode("utf-8", "ignore") if n else t for k, n, t in zip(done.column("kept").to_pylist(), removed, own[place].to_pylist(), strict=True)]
             own[place] = pa.array(kept, own[place].type)
             stays = pa.array([not n or bool(k.strip()) for n, k in zip(removed, kept, strict=True)])
-            yield pa.RecordBatch.from_arrays(own, docs.columns).filter(stays)
+            yield pa.RecordBatch.from_arrays(own, names).filter(stays)
 
-    place = docs.columns.index("text")
+    names, place = docs.columns, docs.columns.index("text")
     return _with_ranges(texts).select("doc_id", "text", "ranges", "row").mapInArrow(cut, docs.schema)
 
 
