@@ -146,7 +146,8 @@ def logistic_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[fl
         slope = design.T @ (weight * (y - p)) - 0.01 * beta
         curve = (design * (weight * p * (1 - p))[:, None]).T @ design + 0.01 * np.eye(2)
         beta = beta + np.clip(np.linalg.solve(curve, slope), -2, 2)
-    return float(beta[0]), float(beta[1])
+    # Text without any sign of the label stays below one half, whatever the share of toxic examples.
+    return min(float(beta[0]), -0.1), float(beta[1])
 
 
 def segments(at: np.ndarray, weights: np.ndarray, step: float) -> list[tuple[int, int, float]]:
