@@ -2,7 +2,7 @@
 
 Histories are slowly changing tables: a row with NULL status is a person's
 current value; replaced values keep their row with a status and a modify
-date.  Each run produces a new snapshot from the previous one and a batch of
+date.  In the phone history, added numbers are current too and say how they came.  Each run produces a new snapshot from the previous one and a batch of
 changes; nothing is updated in place.
 """
 
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.contact import email_rule
 from tessera.functions.dates import as_date
-from tessera.operators.identity import phone_directory
+from tessera.operators.identity import phone_directory, usable_phones
+from tessera.session import materialize
 
 CONTACT_COLUMNS = ["email_address", "home_phone", "sec_home_phone", "day_phone", "alt_phone", "cell_phone"]
 EMAIL_HISTORY_COLUMNS = ["person_id", "email", "email_validity", "insert_date", "record_date", "status",
@@ -33,6 +34,9 @@ def changes_between(person: DataFrame, first_day, last_day) -> DataFrame:
     Equivalent to running the daily change pick once per day, in one scan.
     """
     lo, hi = as_date(first_day), as_date(last_day)
+    start, stop = midnight(lo), midnight(hi + dt.timedelta(days=1))
+    person = person.where(((F.col("create_timestamp") >= start) & (F.col("create_timestamp") < stop))
+                          | ((F.col("modify_timestamp") >= start) & (F.col("modify_timestamp") < stop)))
     days = F.array_distinct(F.array(F.to_date("create_timestamp"), F.to_date("modify_timestamp")))
     rows = person.select("*", F.explode(days).alias("day")).where(F.col("day").between(lo, hi))
     change = F.when(F.col("create_timestamp") >= F.col("day").cast("timestamp_ntz"), F.lit("created")) \
@@ -101,6 +105,11 @@ def email_verification_queue(history: DataFrame, day) -> DataFrame:
         "person_id", "email", "insert_date", "status", "queued")
 
 
+def is_current_phone() -> F.Column:
+    """Seeded, added and replacing numbers are current; outdated and scrubbed ones are not."""
+    return F.col("status").isNull() | F.col("status").isin("new_phone", "updated_phone")
+
+
 def phone_history_from_directory(directory: DataFrame, create_date="2024-01-01") -> DataFrame:
     """A phone history where every directory row is current."""
     return directory.select("person_id", "phone", F.col("slot").cast("int"), midnight(create_date).alias("create_date"),
@@ -119,7 +128,7 @@ def phone_change_diff(history: DataFrame, person: DataFrame, day) -> DataFrame:
     known = history.select("person_id").distinct()
     people = changed.join(known, "person_id", "left_semi")
     new = phone_directory(person.join(people, "person_id", "left_semi"), include_cell=True)
-    old = history.where(F.col("status").isNull()).join(people, "person_id", "left_semi")
+    old = history.where(is_current_phone()).join(people, "person_id", "left_semi")
     return diff_phone_rows(old, new)
 
 
@@ -149,16 +158,14 @@ def diff_phone_rows(old: DataFrame, new: DataFrame) -> DataFrame:
                       F.col("new_slot").cast("int"), "change")
 
 
-def phone_history_merge(history: DataFrame, person: DataFrame, day, as_of=None) -> DataFrame:
-    """New phone history after applying one day's differences, stamped with ``as_of``."""
-    as_of = as_date(as_of) if as_of is not None else as_date(day) + dt.timedelta(days=1)
-    stamp = midnight(as_of)
-    diff = phone_change_diff(history, person, day)
+def apply_phone_changes(history: DataFrame, diff: DataFrame, newcomers: DataFrame, stamp) -> DataFrame:
+    """The history after the differences ``diff``, and the numbers of people who were not in it."""
+    diff = materialize(diff)  # it both changes rows and adds some
     old_updates = diff.where(F.col("old_phone").isNotNull()).select(
         "person_id", F.col("old_phone").alias("phone"), F.col("old_slot").alias("slot"),
         F.col("change").alias("__change"), F.col("new_slot").alias("__new_slot"))
-    cur = history.where(F.col("status").isNull())
-    rest = history.where(F.col("status").isNotNull())
+    cur = history.where(is_current_phone())
+    rest = history.where(~is_current_phone())
     cur = cur.join(old_updates, ["person_id", "phone", "slot"], "left")
     ch = F.col("__change")
     cur = cur.select(
@@ -168,15 +175,91 @@ def phone_history_merge(history: DataFrame, person: DataFrame, day, as_of=None)
         F.when(ch.isNotNull(), stamp).otherwise(F.col("modify_date")).alias("modify_date"),
         F.when(ch == "updated_phone", F.lit("outdated")).when(ch == "scrubbed", F.lit("scrubbed"))
         .otherwise(F.col("status")).alias("status"))
-    inserts = diff.where(F.col("change").isin("updated_phone", "new_phone")).select(
-        "person_id", F.col("new_phone").alias("phone"), F.col("new_slot").alias("slot"),
-        stamp.alias("create_date"), F.lit(None).cast("timestamp_ntz").alias("modify_date"),
-        F.col("change").alias("status"))
+
+    def added(rows, phone, slot, status):
+        return rows.select("person_id", F.col(phone).alias("phone"), F.col(slot).cast("int").alias("slot"),
+                           stamp.alias("create_date"), F.lit(None).cast("timestamp_ntz").alias("modify_date"),
+                           status.cast("string").alias("status"))
+
+    inserts = added(diff.where(F.col("change").isin("updated_phone", "new_phone")), "new_phone", "new_slot",
+                    F.col("change"))
+    return (rest.select(*PHONE_HISTORY_COLUMNS).unionByName(cur.select(*PHONE_HISTORY_COLUMNS))
+            .unionByName(inserts).unionByName(added(newcomers, "phone", "slot", F.lit(None))))
+
+
+def phone_history_merge(history: DataFrame, person: DataFrame, day, as_of=None) -> DataFrame:
+    """New phone history after applying one day's differences, stamped with ``as_of``."""
+    as_of = as_date(as_of) if as_of is not None else as_date(day) + dt.timedelta(days=1)
     created = (changed_rows(person, day).where(F.col("change") == "created").select("person_id")
                .join(history.select("person_id").distinct(), "person_id", "left_anti"))
     newcomers = phone_directory(person.join(created, "person_id", "left_semi"), include_cell=True)
-    newcomers = newcomers.select("person_id", "phone", F.col("slot").cast("int"), stamp.alias("create_date"),
-                                 F.lit(None).cast("timestamp_ntz").alias("modify_date"),
-                                 F.lit(None).cast("string").alias("status"))
-    return (rest.select(*PHONE_HISTORY_COLUMNS).unionByName(cur.select(*PHONE_HISTORY_COLUMNS))
-            .unionByName(inserts.select(*PHONE_HISTORY_COLUMNS)).unionByName(newcomers))
+    return apply_phone_changes(history, phone_change_diff(history, person, day), newcomers, midnight(as_of))
+
+
+def merge_phone_snapshot(history: DataFrame, snapshot: DataFrame, day) -> DataFrame:
+    """New phone history after the contact snapshot of ``day``; people missing from it keep their rows."""
+    numbers = usable_phones(snapshot, include_cell=True)
+    known = history.select("person_id").distinct()
+    current = history.where(is_current_phone()).join(snapshot.select("person_id").distinct(), "person_id", "left_semi")
+    diff = diff_phone_rows(current, numbers.join(known, "person_id", "left_semi"))
+    return apply_phone_changes(history, diff, numbers.join(known, "person_id", "left_anti"), midnight(day))
+
+
+def replay_phone_history(snapshots: DataFrame) -> DataFrame:
+    """The phone history that merging all daily snapshots in date order gives, in one pass.
+
+    After each snapshot, a person's current rows are exactly the numbers in it. So
+    every unbroken run of snapshots that show a number is one history row: the run's
+    first day creates it, a change of slot modifies it, and the person's next
+    snapshot after the run ends it. A run that ends on the day another one starts in
+    its slot was replaced, otherwise it was removed. Windows run over one person's
+    snapshots, whose number the calendar bounds.
+    """
+    days = snapshots.select("person_id", "snapshot_date").distinct().withColumn(
+        "no", F.row_number().over(Window.partitionBy("person_id").orderBy("snapshot_date")))
+    seen = usable_phones(snapshots, include_cell=True, keys=("person_id", "snapshot_date")).join(
+        days, ["person_id", "snapshot_date"])
+    by_day = Window.partitionBy("person_id", "phone").orderBy("no")
+    starts = F.coalesce(F.lag("no").over(by_day) != F.col("no") - 1, F.lit(True))
+    seen = seen.withColumn("starts", starts).withColumn("last_slot", F.lag("slot").over(by_day))
+    seen = seen.withColumn("run", F.sum(F.col("starts").cast("int")).over(by_day))
+    moved = ~F.col("starts") & (F.col("slot") != F.col("last_slot"))
+    runs = seen.groupBy("person_id", "phone", "run").agg(
+        F.min("snapshot_date").alias("created"), F.min("no").alias("first_no"), (F.max("no") + 1).alias("end_no"),
+        F.min_by("slot", "no").alias("first_slot"), F.max_by("slot", "no").alias("slot"),
+        F.max(F.when(moved, F.col("snapshot_date"))).alias("moved"))
+    ends = days.select("person_id", F.col("no").alias("end_no"), F.col("snapshot_date").alias("ended"))
+    runs = runs.join(ends, ["person_id", "end_no"], "left")
+    successor = runs.select("person_id", F.col("first_no").alias("end_no"), F.col("first_slot").alias("slot"),
+                            F.lit(True).alias("replaced"))
+    predecessor = runs.select("person_id", F.col("end_no").alias("first_no"), F.col("slot").alias("first_slot"),
+                              F.lit(True).alias("replaces"))
+    first = runs.groupBy("person_id").agg(F.min("first_no").alias("known_no"))
+    rows = (runs.join(successor, ["person_id", "end_no", "slot"], "left")
+            .join(predecessor, ["person_id", "first_no", "first_slot"], "left").join(first, "person_id"))
+    status = (F.when(F.col("ended").isNotNull() & F.col("replaced"), F.lit("outdated"))
+              .when(F.col("ended").isNotNull(), F.lit("scrubbed"))
+              .when(F.col("first_no") == F.col("known_no"), F.lit(None).cast("string"))
+              .when(F.col("replaces"), F.lit("updated_phone")).otherwise(F.lit("new_phone")))
+    return rows.select("person_id", "phone", "slot", F.col("created").cast("timestamp_ntz").alias("create_date"),
+                       F.coalesce("ended", "moved").cast("timestamp_ntz").alias("modify_date"), status.alias("status"))
+
+
+def rows_on_one_side(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Rows that only one of two tables has, as often as it has more of them, with the side in ``only_in``."""
+    return left.exceptAll(right).withColumn("only_in", F.lit("left")).unionByName(
+        right.exceptAll(left).withColumn("only_in", F.lit("right")))
+
+
+def new_email_addresses(log: DataFrame, snapshot: DataFrame, day) -> DataFrame:
+    """Valid addresses of a day's snapshot that differ from the one logged last for the person.
+
+    Only what was logged up to ``day`` counts, so a day that is loaded again gives nothing.
+    """
+    stamp = midnight(day)
+    logged = log.where(F.col("load_time") <= stamp).groupBy("person_id").agg(
+        F.max_by("email", "load_time").alias("logged"))
+    valid = snapshot.where(email_rule("email_address").isNull()).groupBy("person_id").agg(
+        F.min(F.lower(F.trim("email_address"))).alias("email"))
+    return valid.join(logged, "person_id", "left").where(~F.col("email").eqNullSafe(F.col("logged"))).select(
+        "person_id", "email")

@@ -17,19 +17,24 @@ PHONE_SLOTS = [("home_phone", 1), ("sec_home_phone", 2), ("day_phone", 3), ("alt
 MIN_PHONE = "1111111111"  # values must sort above this as text to count as a number
 
 
-def phone_slots(person: DataFrame, include_cell: bool = False) -> DataFrame:
-    """Long form (person_id, phone, slot) of the raw phone columns, NULLs dropped."""
+def phone_slots(person: DataFrame, include_cell: bool = False, keys=("person_id",)) -> DataFrame:
+    """Long form (keys, phone, slot) of the raw phone columns, NULLs dropped."""
     slots = [(c, s) for c, s in PHONE_SLOTS if include_cell or s != 5]
     arr = F.array(*[F.struct(F.col(c).alias("phone"), F.lit(s).alias("slot")) for c, s in slots])
-    return (person.select("person_id", F.explode(arr).alias("p"))
-            .select("person_id", "p.phone", "p.slot").where(F.col("phone").isNotNull()))
+    return (person.select(*keys, F.explode(arr).alias("p"))
+            .select(*keys, "p.phone", "p.slot").where(F.col("phone").isNotNull()))
+
+
+def usable_phones(person: DataFrame, include_cell: bool = False, keys=("person_id",)) -> DataFrame:
+    """Usable numbers per key, each with the lowest slot it appears in."""
+    usable = ((F.trim("phone") != "") & (F.length("phone") >= 10) & (F.col("phone") > F.lit(MIN_PHONE)))
+    rows = phone_slots(person, include_cell, keys).where(usable)
+    return rows.groupBy(*keys, "phone").agg(F.min("slot").cast("int").alias("slot"))
 
 
 def phone_directory(person: DataFrame, include_cell: bool = False) -> DataFrame:
     """Usable numbers per person, each with the lowest slot it appears in, and the person's count."""
-    rows = phone_slots(person, include_cell)
-    usable = ((F.trim("phone") != "") & (F.length("phone") >= 10) & (F.col("phone") > F.lit(MIN_PHONE)))
-    rows = rows.where(usable).groupBy("person_id", "phone").agg(F.min("slot").cast("int").alias("slot"))
+    rows = usable_phones(person, include_cell)
     counts = rows.groupBy("person_id").agg(F.count(F.lit(1)).alias("phone_count"))
     return rows.join(counts, "person_id", "inner").select("person_id", "phone", "slot", "phone_count")
 
@@ -183,3 +188,11 @@ def person_master(person: DataFrame, vitals: DataFrame, directory: DataFrame, pr
                        "first_appt", "last_appt", "practices", "kept", "ever_cancelled", "ever_no_show",
                        "ever_confirmed", "preferred", "visits", procs.alias("procedures"), "last_procedure",
                        (procs > 0).alias("had_surgery"))
+
+
+def build_person_master(person: DataFrame, vitals: DataFrame, appointments: DataFrame, event_types: DataFrame,
+                        locations: DataFrame) -> DataFrame:
+    """The person master straight from the clinic tables."""
+    return person_master(person, latest_vitals(vitals, person), phone_directory(person),
+                         appointment_profile(person, appointments), preferred_location(appointments, locations),
+                         procedure_history(appointments, event_types))

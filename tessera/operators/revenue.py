@@ -3,11 +3,12 @@ shared-phone exclusions and the ROI table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tessera.operators.common import first_per_group, group_sequence
+from tessera.functions.dates import as_date, month_start
+from tessera.operators.common import first_per_group, group_sequence, null_safe_join
 
 def zero() -> F.Column:
     """Decimal zero of the money type."""
@@ -170,3 +171,64 @@ def paid_call_roi(matches: DataFrame, exclusions: DataFrame, conversions: DataFr
         "first_dos", "paid", "received", "refunds",
         (F.col("received") - F.col("refunds")).cast(DecimalType(30, 4)).alias("net"),
         "first_source", "first_utm_campaign", "first_campaign")
+
+
+TOTAL = DecimalType(38, 4)
+
+
+def campaign_roi(callers: DataFrame, roi: DataFrame) -> DataFrame:
+    """Callers, patients, conversions and money per paid source and campaign.
+
+    A missing campaign is a group of its own, and campaigns without patients stay.
+    """
+    keys = ["first_source", "first_campaign"]
+    reach = callers.groupBy(*keys).agg(F.count(F.lit(1)).alias("callers"), F.sum("calls").alias("calls"))
+    won = F.col("first_dos").isNotNull()
+    money = ["received", "refunds", "net"]
+    brought = roi.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("patients"), F.count(F.when(won, 1)).alias("converted"),
+        F.avg(F.when(won, F.col("lag_days"))).alias("mean_lag_days"), *[F.sum(c).alias(c) for c in money])
+    rows = null_safe_join(reach, brought, keys)
+    patients, converted = (F.coalesce(c, F.lit(0)) for c in ("patients", "converted"))
+    return rows.select(
+        *keys, "callers", "calls", patients.alias("patients"), converted.alias("converted"),
+        F.when(patients > 0, converted / patients).alias("conversion"), "mean_lag_days",
+        *[F.coalesce(c, zero()).cast(TOTAL).alias(c) for c in money])
+
+
+def top_payers(net: DataFrame, n: int) -> DataFrame:
+    """The ``n`` people who paid the most over all encounters, numbered from 1; ties go to the smaller id."""
+    order = [F.col("received").desc(), F.col("person_id")]
+    sums = [F.sum(c).cast(TOTAL).alias(c) for c in ("received", "refunds", "net")]
+    top = net.where("person_id is not null").groupBy("person_id").agg(*sums).orderBy(*order).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
+
+
+def cohort_revenue(report: DataFrame, ledger_lines: DataFrame, transactions: DataFrame, charges: DataFrame,
+                   as_of) -> DataFrame:
+    """Net revenue of each month's new patients by months since their first visit, per brand.
+
+    ``report`` holds first visits per person and practice; the earliest one counts.
+    Money is dated by its ledger line and counts from the first visit to ``as_of``.
+    Months without revenue are included.
+    """
+    last = F.lit(as_date(as_of))
+    first = first_per_group(report.where(F.col("dos") <= last).select("person_id", "practice_id", "dos", "brand"),
+                            "person_id", [F.col("dos"), F.col("practice_id")])
+    first = first.select("person_id", "dos", "brand", month_start("dos").alias("cohort"))
+
+    def months_since(day):
+        return ((F.year(day) - F.year("cohort")) * 12 + F.month(day) - F.month("cohort")).cast("int")
+
+    tx = transactions.where(F.col("post_ind") == "Y").select("trans_id", "person_id", "type")
+    refund = F.when(F.col("type") == "R", F.coalesce("adj_amt", zero())).otherwise(zero())
+    lines = unlinked_lines(ledger_lines, charges).join(tx, "trans_id").select(
+        "person_id", F.to_date("create_timestamp").alias("day"), (-F.coalesce("paid_amt", zero()) - refund).alias("net"))
+    keys = ["cohort", "brand", "month_no"]
+    earned = (lines.join(first, "person_id").where(F.col("day").between(F.col("dos"), last))
+              .withColumn("month_no", months_since("day")).groupBy(*keys).agg(F.sum("net").alias("net")))
+    months = first.groupBy("cohort", "brand").agg(F.count(F.lit(1)).alias("patients")).withColumn(
+        "month_no", F.explode(F.sequence(F.lit(0), months_since(last))))
+    rows = null_safe_join(months, earned, keys).withColumn("net", F.coalesce("net", zero()).cast(TOTAL))
+    so_far = Window.partitionBy("cohort", "brand").orderBy("month_no").rowsBetween(Window.unboundedPreceding, 0)
+    return rows.select(*keys, "patients", "net", F.sum("net").over(so_far).cast(TOTAL).alias("net_to_date"))

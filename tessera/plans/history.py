@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.functions.dates import as_date
 from tessera.operators import history as T
 from tessera.operators.identity import phone_directory
 from tessera.operators.quality import normalize_phones, PHONE_COLUMNS
 from tessera.session import output_path
-from tessera.sources.sinks import update_from_join, write_snapshot
+from tessera.sources.files import path_exists
+from tessera.sources.sinks import sink_append, sink_overwrite, snapshot_before, update_from_join, write_snapshot
 from tessera.sources.tables import Tables
 
 DAY = "2024-01-14"
@@ -61,18 +64,74 @@ def run_phone_change_diff(spark, root):
 
 def publish_phone_history(spark: SparkSession, root: str, day=DAY, history: DataFrame | None = None,
                           out_dir: str | None = None) -> DataFrame:
+    """Merge a day's changes into ``history`` and store the result as the snapshot of the next day.
+
+    Without ``history``, the run starts from the newest snapshot before its own, so a
+    day that is run again gives the same snapshot; the first run starts from the directory.
+    """
     person = Tables(spark, root).person
-    hist = history if history is not None else default_phone_history(person)
     as_of = as_date(day) + dt.timedelta(days=1)
-    merged = T.phone_history_merge(hist, person, day, as_of)
-    base = out_dir or output_path(spark, "contact_history")
-    return write_snapshot(merged, f"{base}/phone_history", "run_date", as_of)
+    path = f"{out_dir or output_path(spark, 'contact_history')}/phone_history"
+    if history is None:
+        history = snapshot_before(spark, path, "run_date", as_of)
+    if history is None:
+        history = default_phone_history(person)
+    return write_snapshot(T.phone_history_merge(history, person, day, as_of), path, "run_date", as_of)
 
 
 def run_phone_history_merge(spark, root):
     return publish_phone_history(spark, root)
 
 
+def snapshot_days(snapshots: DataFrame) -> list[dt.date]:
+    """The dates of the daily snapshots, which the calendar bounds, in order."""
+    return [r.snapshot_date for r in snapshots.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
+
+
+def publish_phone_replay(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the phone history from all daily snapshots and check it against daily merges.
+
+    The rebuilt history is stored as a snapshot of the last day. The same days are then
+    merged one run at a time, each from the stored result of the last, and rows that
+    only one of the two histories has are stored in ``phone_replay_differences``.
+    """
+    snapshots = Tables(spark, root).contact_snapshots
+    base = out_dir or output_path(spark, "contact_history")
+    rebuilt, days = T.replay_phone_history(snapshots), snapshot_days(snapshots)
+    if not days:
+        return rebuilt
+    rebuilt = write_snapshot(rebuilt, f"{base}/phone_replay", "run_date", days[-1])
+    merged = rebuilt.limit(0)
+    for day in days:
+        merged = T.merge_phone_snapshot(merged, snapshots.where(F.col("snapshot_date") == F.lit(day)), day)
+        merged = write_snapshot(merged, f"{base}/phone_daily_merge", "run_date", day)
+    sink_overwrite(T.rows_on_one_side(rebuilt, merged), f"{base}/phone_replay_differences")
+    return rebuilt
+
+
+def run_phone_history_replay(spark, root):
+    return publish_phone_replay(spark, root)
+
+
+def load_email_log(spark: SparkSession, snapshots: DataFrame, path: str) -> DataFrame:
+    """Append the new addresses of each snapshot date to the log at ``path``; return the whole log.
+
+    Each date is a load of its own. Loading a date again appends nothing.
+    """
+    log = spark.createDataFrame([], "person_id bigint, email string, load_time timestamp_ntz")
+    if path_exists(spark, path):
+        log = spark.read.schema(log.schema).parquet(path)
+    for day in snapshot_days(snapshots):
+        fresh = T.new_email_addresses(log, snapshots.where(F.col("snapshot_date") == F.lit(day)), day)
+        log = sink_append(fresh, path, dt.datetime.combine(day, dt.time()))
+    return log.select("person_id", "load_time", "email")
+
+
+def run_email_verification_log(spark, root):
+    """Build a new log from all snapshots."""
+    return load_email_log(spark, Tables(spark, root).contact_snapshots, output_path(spark, f"email_log_{uuid.uuid4().hex}"))
+
+
 def publish_person_phones(spark: SparkSession, root: str, run_date=AS_OF, out_dir: str | None = None) -> DataFrame:
     """New person snapshot whose phone columns hold their normalised form."""
     person = Tables(spark, root).person

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import identity as I
+from tessera.operators.households import household_index
 from tessera.session import output_path
 from tessera.sources.sinks import sink_overwrite
 from tessera.sources.tables import Tables
@@ -61,11 +62,7 @@ def run_phone_index_publish(spark, root):
 
 def publish_person_master(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    person = t.person
-    table = I.person_master(person, I.latest_vitals(t.vitals, person), I.phone_directory(person),
-                            I.appointment_profile(person, t.appointments),
-                            I.preferred_location(t.appointments, t.locations),
-                            I.procedure_history(t.appointments, t.event_types))
+    table = I.build_person_master(t.person, t.vitals, t.appointments, t.event_types, t.locations)
     base = out_dir or output_path(spark, "identity")
     return sink_overwrite(table, f"{base}/person_master")
 
@@ -74,6 +71,11 @@ def run_person_master_publish(spark, root):
     return publish_person_master(spark, root)
 
 
+def run_household_index(spark, root):
+    t = Tables(spark, root)
+    return household_index(t.person, phone_risk(t))
+
+
 # DuckDB statements of what the directory, history, profile and preference jobs return.
 PHONE_DIRECTORY_SQL = """
 WITH slots AS (

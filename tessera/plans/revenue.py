@@ -153,6 +153,36 @@ def run_paid_call_roi_publish(spark, root):
     return publish_paid_call_roi(spark, root)
 
 
+def publish_campaign_roi(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Publish what each paid campaign brought in."""
+    p = PaidCalls(spark, root)
+    return sink_overwrite(R.campaign_roi(p.callers(), p.roi()), f"{out_dir or output_path(spark, 'paid_calls')}/campaign_roi")
+
+
+def run_campaign_roi(spark, root):
+    return publish_campaign_roi(spark, root)
+
+
+def run_cohort_revenue(spark, root, as_of=AS_OF):
+    t = Tables(spark, root)
+    return R.cohort_revenue(Funnel(spark, root).report(), t.ledger_lines, t.transactions, t.charges, as_of)
+
+
+def run_top_paying_patients(spark, root, n: int = 100):
+    """The ``n`` best-paying patients with their profile, which is only built for them.
+
+    ``n`` ids must fit in the memory of a task.
+    """
+    t = Tables(spark, root)
+    top = materialize(R.top_payers(R.net_revenue(t.ledger_lines, t.transactions, t.charges), n))
+    chosen = F.broadcast(top.select("person_id"))
+    person, vitals, appointments = (x.join(chosen, "person_id", "left_semi") for x in (t.person, t.vitals, t.appointments))
+    profiles = I.build_person_master(person, vitals, appointments, t.event_types, t.locations)
+    return top.join(profiles, "person_id", "left").select(
+        "position", "person_id", "received", "refunds", "net", "sex", "zip5", "age", "first_appt", "last_appt", "kept",
+        "preferred", "had_surgery").orderBy("position")
+
+
 class PageValue:
     def __init__(self, spark: SparkSession, root: str):
         self.t = Tables(spark, root)

@@ -97,8 +97,14 @@ EVENTS = _struct([
 
 PAGES = _struct([("page_id", L), ("url", S), ("html", S)])
 
+CONTACT_SNAPSHOTS = _struct([
+    ("snapshot_date", D), ("person_id", L), ("email_address", S), ("home_phone", S), ("sec_home_phone", S),
+    ("day_phone", S), ("alt_phone", S), ("cell_phone", S),
+])
+
 TABLES = {
     "person": PERSON,
+    "contact_snapshots": CONTACT_SNAPSHOTS,
     "vitals": VITALS,
     "appointments": APPOINTMENTS,
     "event_types": EVENT_TYPES,

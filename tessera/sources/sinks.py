@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.sources.files import list_names, path_exists
+
 
 def publish(df: DataFrame, path: str) -> None:
     """Write ``df`` beside ``path``, then put it in the place of what is there."""
@@ -95,3 +97,10 @@ def write_snapshot(df: DataFrame, path: str, key_col: str, key_value) -> DataFra
     """
     publish(df, f"{path.rstrip('/')}/{key_col}={key_value}")
     return df.sparkSession.read.schema(df.schema).parquet(f"{path.rstrip('/')}/{key_col}={key_value}")
+
+
+def snapshot_before(spark: SparkSession, path: str, key_col: str, day) -> DataFrame | None:
+    """The newest snapshot of a history table dated before ``day``, or None."""
+    names = list_names(spark, path) if path_exists(spark, path) else []
+    older = [n for n in names if n.startswith(f"{key_col}=") and n < f"{key_col}={day}"]
+    return spark.read.parquet(f"{path.rstrip('/')}/{max(older)}") if older else None
