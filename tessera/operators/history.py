@@ -133,29 +133,28 @@ def phone_change_diff(history: DataFrame, person: DataFrame, day) -> DataFrame:
 
 
 def diff_phone_rows(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Pair old and new (person_id, phone, slot) rows and label each difference; 'same' is dropped."""
-    new = new.select(F.col("person_id").alias("__np"), F.col("phone").alias("new_phone"),
-                     F.col("slot").alias("new_slot"))
-    old = old.select(F.col("person_id").alias("__op"), F.col("phone").alias("old_phone"),
-                     F.col("slot").alias("old_slot"))
-    by_phone = new.join(old, (F.col("__np") == F.col("__op")) & (F.col("new_phone") == F.col("old_phone")), "full")
-    by_phone = by_phone.select(F.coalesce("__np", "__op").alias("person_id"),
-                               "old_phone", "old_slot", "new_phone", "new_slot")
-    paired = by_phone.where(F.col("old_phone").isNotNull() & F.col("new_phone").isNotNull()).withColumn(
-        "change", F.when(F.col("old_slot") == F.col("new_slot"), F.lit("same")).otherwise(F.lit("reclass")))
-    rest_new = by_phone.where(F.col("old_phone").isNull()).select(
-        F.col("person_id").alias("__np"), "new_phone", "new_slot")
-    rest_old = by_phone.where(F.col("new_phone").isNull()).select(
-        F.col("person_id").alias("__op"), "old_phone", "old_slot")
-    by_slot = rest_new.join(rest_old, (F.col("__np") == F.col("__op"))
-                            & (F.col("new_slot") == F.col("old_slot")), "full")
-    by_slot = by_slot.select(F.coalesce("__np", "__op").alias("person_id"),
-                             "old_phone", "old_slot", "new_phone", "new_slot")
-    change = (F.when(F.col("old_phone").isNotNull() & F.col("new_phone").isNotNull(), F.lit("updated_phone"))
-              .when(F.col("old_phone").isNull(), F.lit("new_phone")).otherwise(F.lit("scrubbed")))
-    out = paired.unionByName(by_slot.withColumn("change", change)).where(F.col("change") != "same")
-    return out.select("person_id", "old_phone", F.col("old_slot").cast("int"), "new_phone",
-                      F.col("new_slot").cast("int"), "change")
+    """Pair old and new (person_id, phone, slot) rows and label each difference; 'same' is dropped.
+
+    On each side, a person has a phone and a slot once. Rows are gathered by person in
+    one shuffle, which both groupings then use.
+    """
+    no_slot = F.lit(None).cast("int")
+    rows = old.select("person_id", "phone", F.col("slot").cast("int").alias("old_slot"), no_slot.alias("new_slot")).union(
+        new.select("person_id", "phone", no_slot, F.col("slot").cast("int"))).repartition("person_id")
+    slots = [F.max(c).alias(c) for c in ("old_slot", "new_slot")]
+    rows = rows.groupBy("person_id", "phone").agg(*slots)
+    # A phone on both sides is a pair; the others pair up by slot.
+    both = F.col("old_slot").isNotNull() & F.col("new_slot").isNotNull()
+    rows = rows.withColumn("__phone", F.when(both, F.col("phone"))).withColumn(
+        "__slot", F.when(~both, F.coalesce("old_slot", "new_slot")))
+    pairs = rows.groupBy("person_id", "__phone", "__slot").agg(
+        *slots, *[F.max(F.when(F.col(f"{side}_slot").isNotNull(), F.col("phone"))).alias(f"{side}_phone")
+                  for side in ("old", "new")])
+    change = (F.when(F.col("old_phone").isNull(), F.lit("new_phone")).when(F.col("new_phone").isNull(), F.lit("scrubbed"))
+              .when(F.col("__phone").isNull(), F.lit("updated_phone"))
+              .when(F.col("old_slot") != F.col("new_slot"), F.lit("reclass")))
+    return pairs.withColumn("change", change).where(F.col("change").isNotNull()).select(
+        "person_id", "old_phone", "old_slot", "new_phone", "new_slot", "change")
 
 
 def apply_phone_changes(history: DataFrame, diff: DataFrame, newcomers: DataFrame, stamp) -> DataFrame:
