@@ -124,8 +124,8 @@ def _encode(tokenizer: str):
             for own in np.split(order, np.flatnonzero(np.diff(slices[order])) + 1):
                 n = sizes[own]
                 spots = np.arange(int(n.sum())) + np.repeat(starts[own] - np.cumsum(n) + n, n)
-                packed = [pa.compress(x, "zstd", asbytes=True) for x in (numbers[own], ids[spots], n.astype(np.uint16))]
-                yield pa.RecordBatch.from_arrays([pa.array([slices[own[0]]]), *(pa.array([len(y).to_bytes(4, "little") + x], pa.binary()) for x, y in zip(packed, (numbers[own].tobytes(), ids[spots].tobytes(), n.astype(np.uint16).tobytes()), strict=True))], schema=schema)
+                packed = [pa.compress(x, "zstd", asbytes=True) for x in (numbers[own], ids[spots], n.astype(np.uint32))]
+                yield pa.RecordBatch.from_arrays([pa.array([slices[own[0]]]), *(pa.array([len(y).to_bytes(4, "little") + x], pa.binary()) for x, y in zip(packed, (numbers[own].tobytes(), ids[spots].tobytes(), n.astype(np.uint32).tobytes()), strict=True))], schema=schema)
 
         for batch in arrays.batches(source):
             words = batch.column("word").dictionary_encode()
@@ -166,7 +166,7 @@ def _assemble(tokenizer: str):
         n_words = texts.column("n_words")[0].as_py()
         ids_of, text_of = [b""] * n_words, [""] * n_words
         for k in range(words.num_rows):
-            numbers, ids, sizes = (_unpacked(words.column(c)[k], kind) for c, kind in (("numbers", "<i4"), ("ids", "<u4"), ("sizes", "<u2")))
+            numbers, ids, sizes = (_unpacked(words.column(c)[k], kind) for c, kind in (("numbers", "<i4"), ("ids", "<u4"), ("sizes", "<u4")))
             names, raw = [pieces[i] for i in ids.tolist()], ids.tobytes()
             ends = np.cumsum(sizes.astype(np.int64)).tolist()
             start = 0

@@ -81,6 +81,19 @@ def test_word_table_equals_the_tokenizer(docs):
     assert word_table.encode_and_decode(docs.limit(0), path).count() == 0
 
 
+def test_word_of_many_ids(spark):
+    rng = random.Random(5)
+    long = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=160_000))  # made up: one unbroken word
+    texts = [(1, "some words before"), (2, f"a {long} b"), (3, "zebras and zones after it")]
+    path = tokenizer_file("word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    want = {i: tokenizer.encode(t, add_special_tokens=False).ids for i, t in texts}
+    assert len(want[2]) > 1 << 16
+    rows = word_table.encode_and_decode(spark.createDataFrame(texts, "doc_id long, text string").coalesce(1), path).collect()
+    assert {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in rows} == want
+    assert {r.doc_id: r.decoded for r in rows} == {i: tokenizer.decode(ids, skip_special_tokens=False) for i, ids in want.items()}
+
+
 def test_token_files_equal_the_tokenizer(spark, docs, tmp_path):
     path = tokenizer_file("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
