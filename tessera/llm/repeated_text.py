@@ -11,7 +11,10 @@ document with a smaller id, or further up in the same one.
 3. What remains are different surroundings of one gram. They are dealt out by gram
    and their suffixes sorted by induction (``induced_sort``); neighbours that share
    ``LENGTH`` bytes are the same string, and all but its first place are covered.
-4. Covered ranges meet their document again and are cut out.
+4. A gram with more different surroundings than a block holds, as at the edges of a
+   passage that very many documents share, is not sorted in one task. Each string
+   with this anchor is dealt out on its own, by a hash, and meets its first place.
+5. Covered ranges meet their document again and are cut out.
 """
 
 from __future__ import annotations
@@ -28,17 +31,19 @@ from tessera.session import ensure_checkpoint_dir
 LENGTH, GRAM = 100, 32
 REACH = LENGTH - GRAM
 BLOCK_BYTES = 8 << 20
+#: Different surroundings of one gram that are sorted together; a gram with more is split by string.
+MOST_COMPARED = BLOCK_BYTES // (REACH + LENGTH)
 #: A place packs a tag of its text above the offset, which tells apart rows that share an id.
 TAG_SHIFT = 36
 OFFSET = (1 << TAG_SHIFT) - 1
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray):
-    """Row, offset in the row, gram hash and surroundings hash of each anchor."""
+def anchored(data: np.ndarray, offsets: np.ndarray):
+    """Start and anchor of each string of ``LENGTH`` bytes inside a row, the hashes of all grams, and the eight bytes from each place on.
+
+    Byte i of ``data`` is at place ``REACH + i``. There must be ``LENGTH`` bytes at least.
+    """
     n = len(data)
-    none = np.zeros(0, np.int64)
-    if n < LENGTH:
-        return none, none, none.astype(np.uint64), none.astype(np.uint64)
     padded = np.concatenate([np.zeros(REACH, np.uint8), data, np.zeros(LENGTH + 8, np.uint8)])
     words = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
     hashed = words[REACH : REACH + n - GRAM + 1] * arrays.MIX_A
@@ -56,9 +61,17 @@ def anchors(data: np.ndarray, offsets: np.ndarray):
     rest = REACH + 1 - width
     least = np.minimum(least[: len(least) - rest], least[rest:])
     at = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    starts = np.repeat(offsets[:-1], np.diff(offsets))[: len(at)]
     ends = np.repeat(offsets[1:], np.diff(offsets))[: len(at)]
-    at = at[np.arange(len(at)) + LENGTH <= ends]
+    starts = np.flatnonzero(np.arange(len(at)) + LENGTH <= ends)
+    return starts, at[starts], hashed, words
+
+
+def anchors(data: np.ndarray, offsets: np.ndarray):
+    """Row, offset in the row, gram hash and surroundings hash of each anchor."""
+    none = np.zeros(0, np.int64)
+    if len(data) < LENGTH:
+        return none, none, none.astype(np.uint64), none.astype(np.uint64)
+    _, at, hashed, words = anchored(data, offsets)
     at = at[np.concatenate([[True], at[1:] != at[:-1]])] if len(at) else at
     row = np.searchsorted(offsets, at, "right") - 1
     before = np.minimum(REACH, at - offsets[row])
@@ -81,11 +94,15 @@ def _anchor_rows(source):
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(places), pa.array(gram.view(np.int64)), pa.array(around.view(np.int64))], schema=schema)
 
 
-def _sort_out(source):
-    """From anchors in order, tell repeated surroundings from those to be compared."""
+def _sort_out(source, most: int):
+    """From anchors in order, tell repeated surroundings from those to be compared.
+
+    A gram with more than ``most`` to be compared also gets a row that is neither.
+    """
     schema = pa.schema([("doc_id", pa.int64()), ("place", pa.int64()), ("gram", pa.int64()), ("repeated", pa.bool_())])
     held = np.zeros((4, 0), np.int64)  # the last row, and whether it still waits for company of its gram
     waits = False
+    last_gram, last_count = 0, 0
     for batch in arrays.batches(source):
         rows = np.concatenate([held, np.stack([batch.column(c).to_numpy() for c in ("gram", "around", "doc_id", "place")])], axis=1)
         gram, around, ids, places = rows
@@ -115,6 +132,33 @@ def _sort_out(source):
         for chosen, kind in ((repeated, True), (compared, False)):
             if chosen.any():
                 yield pa.RecordBatch.from_arrays([pa.array(ids[chosen]), pa.array(places[chosen]), pa.array(gram[chosen]), pa.array(np.full(int(chosen.sum()), kind))], schema=schema)
+        if compared.any():
+            grams, counts = np.unique(gram[compared], return_counts=True)
+            earlier = np.where(grams == last_gram, last_count, 0)
+            counts += earlier
+            crowded = grams[(earlier <= most) & (counts > most)]
+            last_gram, last_count = grams[-1], counts[-1]
+            if len(crowded):
+                yield pa.RecordBatch.from_arrays([pa.nulls(len(crowded), pa.int64()), pa.nulls(len(crowded), pa.int64()), pa.array(crowded), pa.nulls(len(crowded), pa.bool_())], schema=schema)
+
+
+def _strings(source, grams: np.ndarray):
+    """Each string of ``LENGTH`` bytes whose anchor is one of the sorted ``grams``, as a hash."""
+    schema = pa.schema([("gram", pa.int64()), ("string", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64())])
+    for batch in arrays.batches(source):
+        for rows, data, offsets in arrays.text_pieces(batch):
+            if len(data) < LENGTH:
+                continue
+            starts, at, hashed, words = anchored(data, offsets)
+            gram = hashed[at].view(np.int64)
+            chosen = np.flatnonzero(grams[np.minimum(np.searchsorted(grams, gram), len(grams) - 1)] == gram)
+            starts, at, gram = starts[chosen], at[chosen], gram[chosen]
+            string = arrays.mix((at - starts).astype(np.uint64))
+            for k in range(0, LENGTH, 8):
+                string = arrays.mix(string * arrays.MIX_A + words[REACH + starts + min(k, LENGTH - 8)])
+            row = np.searchsorted(offsets, starts, "right") - 1
+            places = (rows.column("tag").to_numpy()[row] << TAG_SHIFT) | (starts - offsets[row])
+            yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(string.view(np.int64)), pa.array(rows.column("doc_id").to_numpy()[row]), pa.array(places)], schema=schema)
 
 
 def _surroundings(source):
@@ -209,7 +253,16 @@ def _cut(source):
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(sizes), pa.array(removed), pa.array(spans), arrays.binary_array(data[~gone], np.cumsum(sizes - removed))], schema=schema)
 
 
-def _with_ranges(texts: DataFrame) -> DataFrame:
+def _later_strings(texts: DataFrame, grams: list[int]) -> DataFrame:
+    """Ranges of the strings anchored at ``grams`` that have an earlier place."""
+    own = np.sort(np.array(grams, np.int64))
+    strings = texts.select("doc_id", "text", "tag").mapInArrow(lambda source: _strings(source, own), "gram long, string long, doc_id long, start long")
+    place = F.struct("doc_id", "start")
+    first = strings.groupBy("gram", "string").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last")
+    return strings.join(first, ["gram", "string"]).where(place != F.col("first")).select("doc_id", "start", (F.col("start") + LENGTH).alias("stop"))
+
+
+def _with_ranges(texts: DataFrame, most: int = MOST_COMPARED) -> DataFrame:
     """Add ``tag`` and the covered ``ranges`` to rows with ``doc_id`` and ``text``, neither of them null."""
     ensure_checkpoint_dir(texts.sparkSession)
     texts = texts.withColumn("tag", F.xxhash64("text").bitwiseAND(0x3FFFFFF))
@@ -217,12 +270,17 @@ def _with_ranges(texts: DataFrame) -> DataFrame:
         texts.select("doc_id", "text", "tag").mapInArrow(_anchor_rows, "doc_id long, place long, gram long, around long")
         .repartition("gram")
         .sortWithinPartitions("gram", "around", "doc_id", "place")
-        .mapInArrow(_sort_out, "doc_id long, place long, gram long, repeated boolean")
+        .mapInArrow(lambda source: _sort_out(source, most), "doc_id long, place long, gram long, repeated boolean")
         .checkpoint()
     )
     tag = F.shiftright("place", TAG_SHIFT).alias("tag")
     dealt = texts.repartition("doc_id", "tag")
-    spots = marks.where("not repeated").groupBy("doc_id", tag).agg(F.collect_list(F.struct("place", "gram")).alias("spots"))
+    crowded = marks.where("repeated is null").select("gram")
+    grams = [r.gram for r in crowded.collect()]
+    few = marks.where("not repeated")
+    if grams:
+        few = few.join(F.broadcast(crowded), "gram", "left_anti")
+    spots = few.groupBy("doc_id", tag).agg(F.collect_list(F.struct("place", "gram")).alias("spots"))
     compared = (
         dealt.join(spots, ["doc_id", "tag"])
         .select("doc_id", "text", "spots")
@@ -231,6 +289,8 @@ def _with_ranges(texts: DataFrame) -> DataFrame:
         .sortWithinPartitions("gram")
         .mapInArrow(_compare, "doc_id long, start long, stop long")
     )
+    if grams:
+        compared = compared.union(_later_strings(texts, grams))
     offset = F.col("place").bitwiseAND(OFFSET)
     whole = marks.where("repeated").select("doc_id", (F.col("place") - F.least(offset, F.lit(REACH))).alias("start"), (F.col("place") + LENGTH).alias("stop"))
     ranges = whole.union(compared).groupBy("doc_id", F.shiftright("start", TAG_SHIFT).alias("tag")).agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
@@ -240,7 +300,7 @@ def _with_ranges(texts: DataFrame) -> DataFrame:
 LAST = (1 << 63) - 1
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, most: int = MOST_COMPARED) -> DataFrame:
     """Cut out every byte covered by a string of 100 bytes that also starts earlier.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns per
@@ -248,11 +308,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ``kept`` (the remaining bytes, which may end inside a character). A null text is
     empty. Repeated rows count as one document and get the same result; rows that
     share an id but not the text are ordered by a hash of the text; rows without an
-    id come last in the order.
+    id come last in the order. A gram with more than ``most`` different surroundings
+    is split by string, which changes the work of a task but not the result.
     """
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     return (
-        _with_ranges(texts)
+        _with_ranges(texts, most)
         .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
         .withColumn("doc_id", F.when(F.col("doc_id") != LAST, F.col("doc_id")))
     )

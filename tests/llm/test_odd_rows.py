@@ -72,6 +72,33 @@ def test_repeated_text_equals_brute_force(docs):
     assert repeated_text.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_line_in_many_texts_is_split_over_tasks(spark, monkeypatch):
+    rng = random.Random(6)
+    line = "".join(rng.choices("abcdefgh ", k=180))  # made up, like the texts around it
+    texts = {i: "".join(rng.choices("abcdefgh ", k=150)) + line[: 180 - i % 3] + "".join(rng.choices("abcdefgh ", k=150)) for i in range(60)}
+    compare, most = repeated_text._compare, 10
+
+    def bounded(source):
+        batches = list(source)
+        grams = [g for b in batches for g in b.column("gram").to_pylist()]
+        assert max(map(grams.count, grams), default=0) <= most
+        return compare(iter(batches))
+
+    monkeypatch.setattr(repeated_text, "_compare", bounded)
+    docs = spark.createDataFrame([*texts.items(), (7, texts[7])], "doc_id long, text string")
+    seen, want = set(), {}
+    for i, text in texts.items():
+        gone = set()
+        for k in range(len(text) - 99):
+            if text[k : k + 100] in seen:
+                gone.update(range(k, k + 100))
+            seen.add(text[k : k + 100])
+        want[i] = "".join(c for k, c in enumerate(text) if k not in gone).encode()
+    rows = repeated_text.remove_repeats(docs, most).collect()
+    assert len(rows) == 61 and {r.doc_id: bytes(r.kept) for r in rows} == want
+    assert sum(r.n_removed for r in rows) > 59 * 170
+
+
 def test_word_table_equals_the_tokenizer(docs):
     path = tokenizer_file("word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
