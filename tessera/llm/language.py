@@ -22,8 +22,8 @@ ORDER = 4
 DISCOUNT = 0.75
 #: A string is kept if it makes up this share of its language, which bounds their number.
 LEAST_SHARE = 1e-6
-#: Letters that may count as evidence in the score, and texts that calibrate the rejection.
-EVIDENCE, CALIBRATION_ROWS, DEVIATIONS = 20.0, 4000, 4.0
+#: Letters that may count as evidence in the score, and deviations from the usual cross-entropy that are accepted.
+EVIDENCE, DEVIATIONS = 20.0, 4.0
 SPACE = 32
 #: Waiting distinct strings at which a counting task passes on what it has.
 FLUSH = 4_000_000
@@ -174,9 +174,7 @@ def fit_languages(docs: DataFrame) -> LanguageModels | None:
         order = np.argsort(strings[own])
         counts[name] = strings[own][order], n[own][order]
     models = kneser_ney(langs, counts)
-    chosen = known.select(F.xxhash64("doc_id", "text").alias("key")).distinct().orderBy("key").limit(CALIBRATION_ROWS)
-    sample = known.join(F.broadcast(chosen), F.xxhash64("doc_id", "text") == chosen.key, "left_semi").select("doc_id", "text")
-    seen = sample.mapInArrow(_identify(models), IDENTIFIED).where("letters > 0").groupBy("best").agg(F.sum(F.col("entropy") * F.col("letters")), F.sum("letters"), F.sum(F.col("entropy") ** 2 * F.col("letters")), F.count("*")).collect()
+    seen = known.select("doc_id", "text").mapInArrow(_identify(models), IDENTIFIED).where("letters > 0").groupBy("best").agg(F.sum(F.col("entropy") * F.col("letters")), F.sum("letters"), F.sum(F.col("entropy") ** 2 * F.col("letters")), F.count("*")).collect()
     usual, spread = np.full(len(langs), np.inf), np.ones(len(langs))
     for r in seen:
         mean = r[1] / r[2]

@@ -148,6 +148,14 @@ def test_language_and_toxicity(spark, docs, tables):
     assert toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, labels.limit(0))).count() == len(_documents())
 
 
+def test_rare_language_has_a_usual_entropy(spark):
+    rng = random.Random(7)
+    common = [(i, "".join(rng.choices("abcdef ", k=12)), "xx") for i in range(40_000)]
+    rare = [(50_000 + i, "".join(rng.choices("uvwxyz ", k=60)), "yy") for i in range(4)]
+    models = language.fit_languages(spark.createDataFrame(common + rare, "doc_id long, text string, lang string"))
+    assert models.langs == ["xx", "yy"] and np.isfinite(models.usual).all()
+
+
 def test_toxic_segments_equal_brute_force():
     rng = np.random.default_rng(2)
     for _ in range(200):
