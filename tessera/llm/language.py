@@ -28,9 +28,28 @@ SPACE = 32
 #: Waiting distinct strings at which a counting task passes on what it has.
 FLUSH = 4_000_000
 
-_CODES = [chr(c) if not 0xD800 <= c < 0xE000 else " " for c in range(65536)]
+#: No letter has this code or a greater one.
+TOP = 0x3FFFF
+_CODES = [chr(c) if not 0xD800 <= c < 0xE000 else " " for c in range(TOP + 1)]
 LETTER = np.array([c.isalpha() for c in _CODES])
-LOWER = np.array([ord(c.lower()) if len(c.lower()) == 1 else ord(c) for c in _CODES], np.uint64)
+
+
+def _lower_codes() -> np.ndarray:
+    """The lower-case letter of each code in 16 bits.
+
+    Letters beyond 16 bits take the codes that no lower-case letter has, in turns:
+    alphabets get codes of their own, while rare ideographs share them.
+    """
+    lower = np.array([ord(c.lower()) if len(c.lower()) == 1 else ord(c) for c in _CODES])
+    used = np.unique(lower[LETTER])
+    wide = used[used > 0xFFFF]
+    free = np.setdiff1d(np.arange(SPACE + 1, 1 << 16), used)
+    codes = np.arange(TOP + 1)
+    codes[wide] = free[np.arange(len(wide)) % len(free)]
+    return codes[lower].astype(np.uint64)
+
+
+LOWER = _lower_codes()
 
 
 def letter_strings(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -41,8 +60,8 @@ def letter_strings(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     """
     codes = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
     borders = np.append(0, np.cumsum((data & 0xC0) != 0x80))[offsets]
-    codes = np.minimum(codes, 0xFFFF)
-    letter = LETTER[codes] | (codes == 0xFFFF)
+    codes = np.minimum(codes, TOP)
+    letter = LETTER[codes]
     codes = np.where(letter, LOWER[codes], SPACE)
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(borders))
     kept = np.flatnonzero(letter | np.append(True, letter[:-1])[: len(letter)])

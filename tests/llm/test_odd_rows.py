@@ -156,6 +156,15 @@ def test_rare_language_has_a_usual_entropy(spark):
     assert models.langs == ["xx", "yy"] and np.isfinite(models.usual).all()
 
 
+def test_letters_beyond_16_bits(spark, docs):
+    texts = [(1, "\U0001F600\U0001F680"), (2, "12 \U0001F600 3"), (3, "\U00010330\U00010331")]
+    rows = language.identify_languages(spark.createDataFrame(texts, "doc_id long, text string"), language.fit_languages(docs)).collect()
+    assert {r.doc_id: (r.lang_pred, r.score > 0) for r in rows} == {1: ("und", False), 2: ("und", False), 3: ("xx", True)}
+    data = np.frombuffer("\U00010330\U00010331".encode(), np.uint8)
+    strings, _, letters = language.letter_strings(data, np.array([0, 4, 8]))
+    assert letters.tolist() == [1, 1] and strings[0] != strings[2]
+
+
 def test_toxic_segments_equal_brute_force():
     rng = np.random.default_rng(2)
     for _ in range(200):
