@@ -20,8 +20,6 @@ from tessera.llm import arrays
 
 ORDER = 4
 DISCOUNT = 0.75
-#: A string is kept if it makes up this share of its language, which bounds their number.
-LEAST_SHARE = 1e-6
 #: Letters that may count as evidence in the score, and deviations from the usual cross-entropy that are accepted.
 EVIDENCE, DEVIATIONS = 20.0, 4.0
 SPACE = 32
@@ -181,8 +179,7 @@ def fit_languages(docs: DataFrame) -> LanguageModels | None:
     """Learn from all rows with a text and a language; without any, there is no model."""
     known = docs.where("text is not null and lang is not null")
     counted = known.select("text", "lang").mapInArrow(_count, "lang string, string long, n long").groupBy("lang", "string").agg(F.sum("n").alias("n"))
-    totals = F.broadcast(counted.groupBy("lang").agg(F.sum("n").alias("total")))
-    table = counted.join(totals, "lang").where(F.col("n") >= F.col("total") * LEAST_SHARE).select("lang", "string", "n").toArrow()
+    table = counted.toArrow()
     lang, strings, n = table.column("lang").to_numpy(), table.column("string").to_numpy().view(np.uint64), table.column("n").to_numpy()
     langs = sorted(set(lang))
     if not langs:

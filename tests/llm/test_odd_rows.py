@@ -165,6 +165,12 @@ def test_letters_beyond_16_bits(spark, docs):
     assert letters.tolist() == [1, 1] and strings[0] != strings[2]
 
 
+def test_rare_strings_are_learned(spark):
+    texts = [(1, "ab " * 700_000, "xx"), (2, "q", "xx")]
+    models = language.fit_languages(spark.createDataFrame(texts, "doc_id long, text string, lang string"))
+    assert language.find(models.tables[0][0], np.array([ord("q")], np.uint64))[1].all()
+
+
 def test_toxic_segments_equal_brute_force():
     rng = np.random.default_rng(2)
     for _ in range(200):
