@@ -7,6 +7,7 @@ replaces most of the work. The table is emptied when it is full.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
@@ -16,13 +17,24 @@ import numpy as np
 import regex
 from tokenizers import Tokenizer
 
-#: Words that a worker remembers.
-REMEMBERED = 1_000_000
+#: Bytes of words and their ids that a worker remembers, about.
+REMEMBERED = 128 << 20
+#: What an entry takes besides its letters and ids.
+ENTRY = 170
 # The split rule of byte-level vocabularies: contractions, letters, digits, other signs, white space.
 BYTE_LEVEL = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 LOOSE_SPACE = re.compile(r" (?!\S)")
 
 
+def require_rules(path: str, **rules) -> None:
+    """Refuse a tokenizer file whose normalizer or pre-tokenizer is another than a module splits text by."""
+    with open(path, encoding="utf-8") as file:
+        found = json.load(file)
+    for name, rule in rules.items():
+        if found[name] != rule:
+            raise ValueError(f"{path} has another {name} than this operator follows: {found[name]}")
+
+
 def _byte_letters() -> dict[int, str]:
     """The printable letter that stands for each byte in byte-level vocabularies."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -44,6 +56,7 @@ class WordIds(dict):
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenize = tokenizer.model.tokenize
+        self.held = 0
 
     def __missing__(self, run: str) -> bytes:
         words = [run] if run[1:].isalpha() and (run[0] == " " or run[0].isalpha()) else BYTE_LEVEL.findall(run)
@@ -51,6 +64,10 @@ class WordIds(dict):
             found = array("I", [t.id for t in self.tokenize(byte_letters(run))]).tobytes()
         else:
             found = b"".join(map(self.__getitem__, words))
+        self.held += ENTRY + 2 * len(run) + len(found)
+        if self.held > REMEMBERED:
+            self.clear()
+            self.held = 0
         self[run] = found
         return found
 
@@ -59,19 +76,19 @@ class TextEncoder:
     """Ids of whole texts as ``encode(text, add_special_tokens=False)`` of a byte-level tokenizer gives them."""
 
     def __init__(self, path: str):
+        require_rules(path, normalizer=None, pre_tokenizer={"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True})
         tokenizer = Tokenizer.from_file(path)
         self.ids = WordIds(tokenizer)
         self.special = {t.content: np.array([i], "<u4").tobytes() for i, t in tokenizer.get_added_tokens_decoder().items()}
         self.split = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
 
     def encode(self, text: str) -> bytes:
-        if len(self.ids) > REMEMBERED:
-            self.ids.clear()
         if self.split and any(s in text for s in self.special):
-            return b"".join(self.special.get(part) or self._plain(part) for part in self.split.split(text))
-        return self._plain(text)
+            return b"".join(self.special.get(part) or self.encode_plain(part) for part in self.split.split(text))
+        return self.encode_plain(text)
 
-    def _plain(self, text: str) -> bytes:
+    def encode_plain(self, text: str) -> bytes:
+        """The ids when the strings of special tokens are ordinary text."""
         if not text:
             return b""
         # A single space before a word always starts a token, so runs between spaces can be looked up.
