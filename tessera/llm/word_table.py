@@ -14,19 +14,22 @@ order, as files do; checkpoint anything else first.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import unicodedata
+import zlib
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tessera.llm import arrays
-from tessera.llm.words import byte_letters, tokenizer_file
+from tessera.llm.words import byte_letters, require_rules, tokenizer_file
 
 SLICE_BYTES = 32 << 20
 #: Encoded words a task gathers before it hands them to their slices.
@@ -34,6 +37,18 @@ GATHERED = 1 << 20
 # The split rule of the vocabulary: contractions, letters, single digits, other signs.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 SEPARATORS = re.compile("[\x1c-\x1f]")
+# What this module does to texts, as tokenizer files state it.
+RULES = {
+    "normalizer": {"type": "Sequence", "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    "pre_tokenizer": {
+        "type": "Sequence",
+        "pretokenizers": [
+            {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+        ],
+    },
+    "decoder": None,
+}
 
 
 @lru_cache(maxsize=2)
@@ -77,10 +92,9 @@ def _slices(tokenizer: str, with_texts: bool):
         special = special_tokens(tokenizer)
 
         def done():
-            key = np.array([len(docs), size, len(words.numbers)], np.uint64)
-            for part in (np.array([-1 if d is None else d for d in docs], np.int64).view(np.uint64), np.array([len(s) for s in sequences], np.uint64)):
-                key = np.append(arrays.mix(key * arrays.MIX_A), arrays.mix(part + np.arange(len(part), dtype=np.uint64) * arrays.MIX_A).sum())
-            key = int(arrays.mix(key * np.arange(1, len(key) + 1, dtype=np.uint64)).sum().view(np.int64))
+            # A slice is known by its place; the checksums tell if the rows came in another order.
+            place = [partition, number, len(docs), zlib.crc32(b"".join(sequences)), zlib.crc32("\n".join(words.numbers).encode())]
+            key = int.from_bytes(hashlib.blake2b(repr(place).encode(), digest_size=8).digest(), "little", signed=True)
             if with_texts:
                 flat = np.frombuffer(b"".join(sequences), np.uint8).reshape(-1, 4)
                 numbers = pa.compress(np.ascontiguousarray(flat.T), "zstd", asbytes=True)
@@ -92,6 +106,7 @@ def _slices(tokenizer: str, with_texts: bool):
                     part = names[k : k + 50_000]
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), key)), pa.array(np.arange(k, k + len(part), dtype=np.int32)), pa.array(part)], schema=lists)
 
+        partition, number = TaskContext.get().partitionId(), 0
         docs, sequences, words, size = [], [], SliceWords(), 0
         for batch in arrays.batches(source):
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
@@ -101,7 +116,7 @@ def _slices(tokenizer: str, with_texts: bool):
                 size += len(text)
                 if size >= SLICE_BYTES:
                     yield from done()
-                    docs, sequences, words, size = [], [], SliceWords(), 0
+                    docs, sequences, words, size, number = [], [], SliceWords(), 0, number + 1
         if docs:
             yield from done()
 
@@ -195,8 +210,10 @@ def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     Returns per input row ``doc_id``, ``ids`` (little-endian 32-bit integers, without
     added special tokens) and ``decoded`` (special tokens included). A null or empty
-    text has no ids. Repeated rows and rows without an id are encoded like any other.
+    text has no ids. Repeated rows, rows that share an id and rows without one are encoded
+    like any other. A tokenizer file with other rules for splitting texts is refused.
     """
+    require_rules(tokenizer, **RULES)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     lists = texts.mapInArrow(_slices(tokenizer, False), "slice long, number int, word string")
     encoded = lists.repartition("word").sortWithinPartitions("word").mapInArrow(_encode(tokenizer), "slice long, numbers binary, ids binary, sizes binary")

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tessera.llm import chat, decontamination, language, near_duplicates, neighbours, repeated_text, token_files, toxicity, url_filter, word_table
-from tessera.llm.words import tokenizer_file
+from tessera.llm.words import TextEncoder, tokenizer_file
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, tag string, `row` int, node int, ranges int, bucket int"
 PASSAGE = " ".join(f"word{i}" for i in range(40))  # invented
@@ -239,3 +239,18 @@ def test_pipeline_stages(spark, docs, tables, tmp_path):
     assert ids["tokens"] == ids["decontamination"]
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), tables).agg(F.count("*")).first()[0] == 0
+
+
+def test_texts_that_share_an_id_keep_their_own_ids(spark):
+    path = tokenizer_file("word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    texts = [(1, "cat"), (1, "dog"), (None, "one"), (None, "two"), (2, "cat"), (1, "emu"), (1, "cat")]
+    rows = word_table.encode_and_decode(spark.createDataFrame(texts, "doc_id long, text string").repartition(7), path).collect()
+    assert sorted((str(r.doc_id), r.decoded) for r in rows) == sorted((str(i), tokenizer.decode(tokenizer.encode(t, add_special_tokens=False).ids)) for i, t in texts)
+
+
+def test_other_tokenizer_files_are_refused(docs):
+    with pytest.raises(ValueError, match="normalizer"):
+        word_table.encode_and_decode(docs, tokenizer_file("byte_bpe_50k.json"))
+    with pytest.raises(ValueError, match="normalizer"):
+        TextEncoder(tokenizer_file("word_bpe_49k.json"))
