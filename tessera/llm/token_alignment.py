@@ -7,8 +7,10 @@ table made from the vocabularies names that B id for each A id. So these links a
 counted in one vector as long as the vocabulary, and only the pairs of the other groups
 are shuffled to be counted over the corpus.
 
-1. Tasks encode texts in slices of a few megabytes and keep, for each link, its A id if
-   it is such a regular one, else the number of its pair in the slice.
+1. Tasks take texts in slices of a few megabytes. Both tokenizers always cut before a
+   single space between words, so the parts between them are aligned once each. A slice
+   keeps its texts as numbers of parts, and for each link of a part its A id if it is
+   such a regular one, else the number of its pair in the slice.
 2. Vectors are summed, and pairs are counted: one row for each pair and slice.
 3. The corpus-wide counts return to the slices, which sum them up by document.
 """
@@ -16,8 +18,11 @@ are shuffled to be counted over the corpus.
 from __future__ import annotations
 
 import hashlib
+import re
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +37,11 @@ from tessera.llm.words import BYTE_LETTERS, TextEncoder, tokenizer_file
 from tessera.session import materialize
 
 SLICE_BYTES = 8 << 20
+#: Parts that are encoded at once.
+TOGETHER = 500
+WORD_SPACE, OTHER_SPACE = re.compile(r"(?<=\S) (?=\S)"), re.compile(r"(?<!\S) | (?!\S)")
+# Signs that normalizers like to change.
+PROBE = " a  b\tﬁ Ａ½ "
 
 
 class TokenizerPair:
@@ -49,22 +59,41 @@ class TokenizerPair:
         # Of pieces with the same bytes, a written one is used before a bare byte.
         places = {x: i for i, x in enumerate(self.b_bytes) if self.pieces.is_byte(i)} | {x: i for i, x in enumerate(self.b_bytes) if not self.pieces.is_byte(i)}
         self.same = np.array([places.get(x, -1) for x in a_bytes])
+        self.cuts = self.pieces.normalize(PROBE) == "▁" + PROBE.replace(" ", "▁") and not any("▁" in self.pieces.id_to_piece(i).lstrip("▁") for i in range(len(self.b_bytes)))
         self.labels = [b"%d%s" % (i, end) for table, ends in ((a_bytes, b",|"), (self.b_bytes, b",;")) for end in (ends[:1], ends[1:]) for i in range(len(table))]
 
     def _piece(self, i: int) -> bytes:
         piece = self.pieces.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.pieces.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of both tokenizers for a space and the text; none if one of them changes the bytes."""
-        none = np.zeros(0, np.int64)
-        if not text:
-            return none, none
-        a, b = np.frombuffer(self.encoder.encode_plain(" " + text), "<u4").astype(np.int64), self.pieces.encode_as_numpy(text).astype(np.int64)
-        data = b" " + text.encode()
+    def parts(self, text: str) -> list[str]:
+        """Cut a text at single spaces between words, or leave it whole if pieces may reach across them."""
+        if not self.cuts:
+            return [text]
+        return WORD_SPACE.split(text) if OTHER_SPACE.search(text) else text.split(" ")
+
+    def encode(self, part: str) -> tuple[np.ndarray, np.ndarray, int]:
+        """Ids of both tokenizers for a space and the part, and their bytes; none if one of them changes the bytes."""
+        a, b = np.frombuffer(self.encoder.encode_plain(" " + part), "<u4"), self.pieces.encode_as_numpy(part)
+        data = b" " + part.encode()
         if int(self.a_sizes[a].sum()) != len(data) or b"".join(map(self.b_bytes.__getitem__, b.tolist())) != data:
-            return none, none
-        return a, b
+            return a[:0], b[:0], 0
+        return a, b, len(data)
+
+    def encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of both tokenizers for parts end to end, and the bytes that each part has tokens for."""
+        found, first = [], 0
+        outer = [k for k, part in enumerate(parts) if part != part.strip()] if self.cuts else range(len(parts))
+        for stop in [*outer, len(parts)]:
+            for k in range(first, stop, TOGETHER):
+                some = parts[k : min(k + TOGETHER, stop)]
+                a, b, size = self.encode(" ".join(some))
+                found += [(a, b, [len(x.encode()) + 1 for x in some])] if size else [(x, y, [n]) for x, y, n in map(self.encode, some)]
+            if stop < len(parts):
+                a, b, size = self.encode(parts[stop])
+                found.append((a, b, [size]))
+            first = stop + 1
+        return tuple(np.concatenate([np.zeros(0, np.int64), *x]) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 3
 
 
 @lru_cache(maxsize=1)
@@ -75,7 +104,7 @@ def tokenizer_pair(a: str, b: str) -> TokenizerPair:
 
 @dataclass
 class Links:
-    """The groups and links of some texts, end to end. Per text: how many tokens, groups and links it has."""
+    """The groups and links of some parts of texts, end to end. Per part: how many tokens, groups and links it has."""
 
     n_a: np.ndarray
     n_b: np.ndarray
@@ -87,15 +116,14 @@ class Links:
     written: list[bytes]
 
 
-def link_tokens(pair: TokenizerPair, texts: list[str | None]) -> Links:
-    """Cut the tokens of texts into groups and link those that overlap.
+def link_tokens(pair: TokenizerPair, parts: list[str]) -> Links:
+    """Cut the tokens of parts into groups and link those that overlap.
 
-    ``written`` has each text's groups as ``a1,a2|b1;a3|b2``: ids in order.
+    ``written`` has each part's groups as ``a1,a2|b1;a3|b2``: ids in order.
     """
-    encoded = [pair.encode(text or "") for text in texts]
-    n_a, n_b = (np.array([len(x[k]) for x in encoded], np.int64) for k in (0, 1))
-    a, b = (np.concatenate([np.zeros(0, np.int64), *(x[k] for x in encoded)]) for k in (0, 1))
-    a_ends, b_ends = np.cumsum(pair.a_sizes[a]), np.cumsum(pair.b_sizes[b])
+    a, b, sizes = pair.encode_parts(parts)
+    a_ends, b_ends, last = np.cumsum(pair.a_sizes[a]), np.cumsum(pair.b_sizes[b]), np.cumsum(sizes)
+    n_a, n_b = (np.diff(np.searchsorted(ends, last, "right"), prepend=0) for ends in (a_ends, b_ends))
     flags = np.zeros(int(a_ends[-1]) + 1 if len(a) else 1, np.int8)
     flags[a_ends] |= 1
     flags[b_ends] |= 2
@@ -106,33 +134,49 @@ def link_tokens(pair: TokenizerPair, texts: list[str | None]) -> Links:
     link_a, link_b, group = a[np.cumsum(a_end) - a_end], b[np.cumsum(b_end) - b_end], np.cumsum(both) - both
     single = both & np.concatenate([[True], both[:-1]])[: len(both)]
     # Tokens in the order in which groups are written. The last one of a group's side has its own label.
-    a_group, b_group, count = group[a_end], group[b_end], int(both.sum())
-    a_before, b_before = (np.concatenate([[0], np.cumsum(np.bincount(g, minlength=count))]) for g in (a_group, b_group))
+    a_group, b_group, n_groups = group[a_end], group[b_end], int(both.sum())
+    a_before, b_before = (np.concatenate([[0], np.cumsum(np.bincount(g, minlength=n_groups))]) for g in (a_group, b_group))
     a_place, b_place = np.arange(len(a)), np.arange(len(b))
     order = np.zeros(len(a) + len(b), np.int64)
     order[a_place + b_before[a_group]] = a + len(pair.a_sizes) * (a_place + 1 == a_before[a_group + 1])
     order[b_place + a_before[b_group + 1]] = b + 2 * len(pair.a_sizes) + len(pair.b_sizes) * (b_place + 1 == b_before[b_group + 1])
     stops = np.cumsum(n_a + n_b)
     written = [b"".join(map(pair.labels.__getitem__, order[stop - n : stop].tolist()))[:-1] for n, stop in zip((n_a + n_b).tolist(), stops.tolist(), strict=True)]
-    # The last token of each text closes its links and groups.
-    last = np.concatenate([[0], a_ends])[np.cumsum(n_a)]
+    # The last token of each part closes its links and groups.
     links = np.searchsorted(ends, last, "right")
     groups = np.concatenate([[0], np.cumsum(both)])[links]
     return Links(n_a, n_b, np.diff(groups, prepend=0), np.diff(links, prepend=0), link_a, link_b, single & (pair.same[link_a] == link_b), written)
 
 
+class Texts:
+    """Some texts as numbers of their distinct parts, which are aligned once each."""
+
+    def __init__(self, pair: TokenizerPair, texts: list[str | None]):
+        numbers: defaultdict[str, int] = defaultdict(count().__next__)
+        own = [np.fromiter(map(numbers.__getitem__, pair.parts(text) if text else []), np.int64) for text in texts]
+        self.links = link_tokens(pair, list(numbers))
+        # A text with a part that has no tokens has none either.
+        own = [x if self.links.n_a[x].all() else x[:0] for x in own]
+        self.written = [b";".join(map(self.links.written.__getitem__, x.tolist())) for x in own]
+        self.sizes, self.parts = np.array([len(x) for x in own], np.int64), np.concatenate([np.zeros(0, np.int64), *own])
+
+    def sums(self, figures: np.ndarray) -> np.ndarray:
+        """Sum a figure of the parts over each text."""
+        return sum_rows(figures[self.parts], self.sizes)
+
+
+def sum_rows(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sums of consecutive rows of the given sizes."""
+    return np.diff(np.concatenate([[0], np.cumsum(values)])[np.cumsum(sizes)], prepend=0)
+
+
+NUMBERS = ("n_a", "n_b", "n_groups", "n_links")
+PACKED = ("parts", "codes", "part_links", "regular", "pairs")
 SLICE = pa.schema(
-    [
-        ("slice", pa.int64()),
-        ("doc_ids", pa.list_(pa.int64())),
-        *((name, pa.list_(pa.int64())) for name in ("n_a", "n_b", "n_groups", "n_links")),
-        ("digests", pa.list_(pa.string())),
-        ("codes", pa.binary()),
-        ("regular", pa.binary()),
-        ("pairs", pa.binary()),
-    ]
+    [("slice", pa.int64()), ("doc_ids", pa.list_(pa.int64())), *((name, pa.list_(pa.int64())) for name in (*NUMBERS, "n_parts")), ("digests", pa.list_(pa.string()))]
+    + [(name, pa.binary()) for name in PACKED]
 )
-SLICE_ROW = "slice long, doc_ids array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, digests array<string>, codes binary, regular binary, pairs binary"
+SLICE_ROW = ", ".join(["slice long, doc_ids array<long>", *(f"{name} array<long>" for name in (*NUMBERS, "n_parts")), "digests array<string>", *(f"{name} binary" for name in PACKED)])
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -152,15 +196,18 @@ def _slices(a: str, b: str, slice_bytes: int):
         pair, number, docs, texts, held = tokenizer_pair(a, b), TaskContext.get().partitionId() << 32, [], [], 0
 
         def row():
-            links = link_tokens(pair, texts)
-            size = len(pair.same)
-            odd = ~links.regular
-            names, numbers, counts = np.unique(links.a[odd] * len(pair.b_sizes) + links.b[odd], return_inverse=True, return_counts=True)
+            own = Texts(pair, texts)
+            links, size = own.links, len(pair.same)
+            times = np.repeat(np.bincount(own.parts, minlength=len(links.n_links)), links.n_links)
+            odd = ~links.regular & (times > 0)
+            names, numbers = np.unique(links.a[odd] * len(pair.b_sizes) + links.b[odd], return_inverse=True)
             codes = links.a.astype(np.uint32)
             codes[odd] = size + numbers
-            digests = [hashlib.sha256(x).hexdigest() if x else "" for x in links.written]
-            packed = [_pack(codes), _pack(np.bincount(links.a[links.regular], minlength=size).astype(np.uint32)), _pack(np.concatenate([names, counts]))]
-            columns = [number, docs, links.n_a, links.n_b, links.n_groups, links.n_links, digests, *packed]
+            regular = np.bincount(links.a[links.regular], times[links.regular], minlength=size)
+            counts = np.bincount(numbers, times[odd], minlength=len(names))
+            digests = [hashlib.sha256(x).hexdigest() if x else "" for x in own.written]
+            packed = [own.parts.astype(np.uint32), codes, links.n_links.astype(np.uint32), regular.astype(np.uint32), np.concatenate([names, counts.astype(np.int64)])]
+            columns = [number, docs, *(own.sums(getattr(links, name)) for name in NUMBERS), own.sizes, digests, *map(_pack, packed)]
             return pa.RecordBatch.from_arrays([pa.array([c], f.type) for c, f in zip(columns, SLICE, strict=True)], schema=SLICE)
 
         for batch in arrays.batches(source):
@@ -218,10 +265,9 @@ def _sum_up(n_ids: int, regular: tuple[np.ndarray, np.ndarray]):
             places = n_ids + pairs.column("number").to_numpy()
             counts[places], best[places] = pairs.column("total").to_numpy(), pairs.column("best").to_numpy()
             for k in range(row.num_rows):
-                codes = _unpack(row.column("codes")[k], "<u4")
-                docs, digests, *numbers = (row.column(name)[k].values for name in ("doc_ids", "digests", "n_a", "n_b", "n_groups", "n_links"))
-                ends = np.cumsum(numbers[-1].to_numpy())
-                sums = [pa.array(np.diff(np.concatenate([[0], np.cumsum(table[codes])])[ends], prepend=0)) for table in (best, counts)]
+                parts, codes, part_links = (_unpack(row.column(name)[k], "<u4") for name in ("parts", "codes", "part_links"))
+                docs, digests, n_parts, *numbers = (row.column(name)[k].values for name in ("doc_ids", "digests", "n_parts", *NUMBERS))
+                sums = [pa.array(sum_rows(sum_rows(table[codes], part_links)[parts], n_parts.to_numpy())) for table in (best, counts)]
                 found.append(pa.RecordBatch.from_arrays([docs, *numbers, *sums, digests], schema=schema))
         return pa.Table.from_batches(found, schema)
 
@@ -273,7 +319,7 @@ def token_groups(docs: DataFrame, a: str, b: str) -> DataFrame:
         for batch in arrays.batches(source):
             for k in range(0, batch.num_rows, 100):
                 part = batch.slice(k, 100)
-                written = link_tokens(tokenizer_pair(a, b), part.column(1).to_pylist()).written
+                written = Texts(tokenizer_pair(a, b), part.column(1).to_pylist()).written
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array([x.decode() for x in written], pa.string())], ["doc_id", "groups"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, groups string")

@@ -14,7 +14,7 @@ from tessera.llm.words import BYTE_LETTERS, tokenizer_file
 
 SCHEMA = "doc_id long, text string, slice long, n_a string"
 # Made up; some with signs that one of the tokenizers does not keep.
-TEXTS = ["the cat sat on the mat", "  two  spaces\tand\n\nlines ", "ein Straßenbahnhaltestellenschild", "漢字と仮名 \U0001F680 ok", "a▁b", "", None, " ", "a",
+TEXTS = ["the cat sat on the mat", "  two  spaces\tand\n\nlines ", "ein Straßenbahnhaltestellenschild", "漢字と仮名 \U0001F680 ok", "a▁b unusual zebra", "", None, " ", "a",
          "some <|endoftext|> and <s> inside", "\x00 null byte", "the cat sat on the mat", "é combined", "0123456789 1,000.50", "x" * 3000 + " yes", "ﬁ ligature … ½"]
 
 
