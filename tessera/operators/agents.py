@@ -226,14 +226,16 @@ def brand_revenue(allocated: DataFrame) -> DataFrame:
                                            F.count(F.lit(1)).alias("appointments"))
 
 
-def event_volume(allocated: DataFrame, appointments: DataFrame, event_types: DataFrame,
+def event_volume(outcomes: DataFrame, locations: DataFrame, event_types: DataFrame,
                  since="2019-01-01") -> DataFrame:
     """Kept and expected appointments by appointment month, brand, store flag, clinic and event."""
-    rows = allocated.where(F.col("status").isin("kept", "expected") & (F.col("appt_date") >= as_of_lit(since)))
-    ev = appointments.select("appt_id", "event_id").join(event_types, "event_id", "left")
-    rows = rows.join(ev.select("appt_id", "event"), "appt_id", "left")
-    return rows.groupBy(month_start("appt_date").alias("month"), "brand", "same_store", "clinic", "status",
-                        "event").agg(F.count(F.lit(1)).alias("appointments"))
+    rows = outcomes.where(F.col("status").isin("kept", "expected") & (F.col("appt_date") >= as_of_lit(since)))
+    counted = rows.groupBy(month_start("appt_date").alias("month"), "brand", "location_id", "status", "event_id").agg(
+        F.count(F.lit(1)).alias("__n"))
+    # Only counts meet the small tables. Clinics and events that share a name are then added up.
+    named = (counted.join(locations.select("location_id", F.trim("location_name").alias("clinic"), "same_store"), "location_id", "left")
+             .join(event_types.select("event_id", "event"), "event_id", "left"))
+    return named.groupBy("month", "brand", "same_store", "clinic", "status", "event").agg(F.sum("__n").alias("appointments"))
 
 
 def payer_mix(outcomes: DataFrame, encounter_payers: DataFrame, payers: DataFrame) -> DataFrame:

@@ -56,7 +56,8 @@ def first_per_group(df: DataFrame, keys, order: Sequence[Column], last: bool = F
     return df.groupBy(*keys).agg(agg.alias("__pick")).select(*keys, "__pick.__row.*")
 
 
-def group_sequence(df: DataFrame, group_cols, order_cols: Sequence[str], out: str = "seq") -> DataFrame:
+def group_sequence(df: DataFrame, group_cols, order_cols: Sequence[str], out: str = "seq",
+                   previous: dict[str, str] | None = None) -> DataFrame:
     """0-based position of each row within its group by ``order_cols`` (unique per group).
 
     A plain ``row_number`` window sends a whole group to one task.  Here the
@@ -64,8 +65,10 @@ def group_sequence(df: DataFrame, group_cols, order_cols: Sequence[str], out: st
     over many tasks; each task numbers its own slice, and a group that crosses
     slice boundaries adds the row counts of its earlier slices.  Only groups at
     a slice edge can cross, so that offset table has at most two rows per
-    slice and is broadcast.
+    slice and is broadcast. ``previous`` maps new columns to those whose value in the
+    row before they take; a slice's last row is carried into the next one.
     """
+    previous = previous or {}
     group_cols = _keys(group_cols)
     spark = df.sparkSession
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -73,6 +76,7 @@ def group_sequence(df: DataFrame, group_cols, order_cols: Sequence[str], out: st
               .withColumn("__slice", F.spark_partition_id()))
     local_w = Window.partitionBy("__slice", *group_cols).orderBy(*order_cols)
     ranged = ranged.withColumn("__local", F.row_number().over(local_w) - 1)
+    ranged = ranged.withColumns({new: F.lag(F.struct(old)).over(local_w) for new, old in previous.items()})
     # The numbered slices feed three branches below; a reliable checkpoint
     # in the session's checkpoint folder computes the input and its range
     # shuffle once and gives each branch a short lineage that survives the
@@ -83,11 +87,14 @@ def group_sequence(df: DataFrame, group_cols, order_cols: Sequence[str], out: st
     edges = (ranged.groupBy("__slice").agg(F.min(gstruct).alias("lo"), F.max(gstruct).alias("hi"))
              .select(F.explode(F.array("lo", "hi")).alias("g")).select("g.*").distinct())
     edge_counts = (null_safe_join(ranged, F.broadcast(edges), group_cols, "left_semi")
-                   .groupBy("__slice", *group_cols).agg(F.count(F.lit(1)).alias("__n")))
+                   .groupBy("__slice", *group_cols).agg(F.count(F.lit(1)).alias("__n"), *[
+                       F.max_by(F.struct(old), "__local").alias(f"__last_{new}") for new, old in previous.items()]))
     prior_w = (Window.partitionBy(*group_cols).orderBy("__slice")
                .rowsBetween(Window.unboundedPreceding, -1))
     offsets = (edge_counts.withColumn("__offset", F.coalesce(F.sum("__n").over(prior_w), F.lit(0)))
+               .withColumns({f"__last_{new}": F.last(f"__last_{new}").over(prior_w) for new in previous})
                .drop("__n"))
     out_df = null_safe_join(ranged, F.broadcast(offsets), ["__slice", *group_cols], "left")
+    out_df = out_df.withColumns({new: F.coalesce(new, f"__last_{new}")[old] for new, old in previous.items()})
     return (out_df.withColumn(out, (F.coalesce(F.col("__offset"), F.lit(0)) + F.col("__local")).cast("long"))
-            .drop("__slice", "__local", "__offset"))
+            .drop("__slice", "__local", "__offset", *[f"__last_{new}" for new in previous]))

@@ -24,19 +24,17 @@ def qualifying_charges(charges: DataFrame, service_items: DataFrame, codes=None,
         rows = rows.where(F.col("service_item_id").isin(list(codes)))
     if practices is not None:
         rows = rows.where(F.col("practice_id").isin(list(practices)))
-    items = service_items.select(F.col("service_item_id").alias("__sid"), F.col("service_item_lib_id").alias("__lib"),
-                                 "eff_date", "exp_date", "description")
-    cond = ((rows["service_item_id"] == items["__sid"]) & (rows["service_item_lib_id"] == items["__lib"])
-            & (items["eff_date"] <= rows["begin_date_of_service"])
-            & (items["exp_date"].isNull() | (rows["begin_date_of_service"] <= items["exp_date"])))
-    matched = rows.join(items, cond, "inner")
-    best = (matched.groupBy("charge_id")
-            .agg(F.max(F.struct("eff_date", "description")).alias("__v"))
-            .select("charge_id", F.col("__v.description").alias("description")))
-    return rows.join(best, "charge_id", "inner").select(
+    # The catalogue is folded into one row per item, so each charge picks its version in the row.
+    versions = service_items.groupBy("service_item_id", "service_item_lib_id").agg(
+        F.collect_set(F.struct("eff_date", "exp_date", "description")).alias("__versions"))
+    day = F.col("begin_date_of_service")
+    valid = F.filter("__versions", lambda v: (v["eff_date"] <= day) & (v["exp_date"].isNull() | (day <= v["exp_date"])))
+    newest = F.array_max(F.transform(valid, lambda v: F.struct(v["eff_date"], v["description"].alias("description"))))
+    rows = rows.join(versions, ["service_item_id", "service_item_lib_id"], "inner").withColumn("__v", newest)
+    return rows.where(F.col("__v").isNotNull()).select(
         "charge_id", "person_id", "practice_id", F.col("source_id").alias("enc_id"), "service_item_id",
-        "description", F.col("begin_date_of_service").alias("dos"), "location_id", "referring_id",
-        "create_timestamp")
+        F.col("__v.description").alias("description"), F.col("begin_date_of_service").alias("dos"), "location_id",
+        "referring_id", "create_timestamp")
 
 
 def referral_type(qualifying: DataFrame, charges: DataFrame) -> DataFrame:
@@ -63,25 +61,28 @@ def first_visit_per_practice(referrals: DataFrame) -> DataFrame:
         "practices")
 
 
-def booking_lead_time(first_visits: DataFrame, appointments: DataFrame) -> DataFrame:
-    """Days from the earliest booking of the visit's encounter to its service date."""
+def with_lead_time(first_visits: DataFrame, appointments: DataFrame) -> DataFrame:
+    """Add to each visit the earliest booking of its encounter and the days from there to the service."""
     booked = (appointments.where(F.coalesce(F.col("delete_ind"), F.lit("N")) != "Y")
               .groupBy("practice_id", "person_id", F.col("enc_id"))
               .agg(F.to_date(F.min("create_timestamp")).alias("booked")))
     rows = first_visits.join(booked, ["practice_id", "person_id", "enc_id"], "left")
-    return rows.select("person_id", "practice_id", "charge_id", "dos", "booked",
-                       F.datediff("dos", "booked").cast("int").alias("lead_days"))
+    return rows.withColumn("lead_days", F.datediff("dos", "booked").cast("int"))
+
+
+def booking_lead_time(first_visits: DataFrame, appointments: DataFrame) -> DataFrame:
+    """Days from the earliest booking of the visit's encounter to its service date."""
+    return with_lead_time(first_visits, appointments).select("person_id", "practice_id", "charge_id", "dos", "booked",
+                                                             "lead_days")
 
 
-def new_patient_report(lead_times: DataFrame, first_visits: DataFrame, locations: DataFrame,
+def new_patient_report(first_visits: DataFrame, appointments: DataFrame, locations: DataFrame,
                        since="2019-01-01") -> DataFrame:
     """First visits created since a cutoff, with clinic, store flag, brand, referral and lead time."""
-    fv = first_visits.select("person_id", "practice_id", "location_id", "referral", "create_timestamp")
-    rows = lead_times.join(fv, ["person_id", "practice_id"], "inner").where(
-        F.col("create_timestamp") >= F.lit(as_date(since)).cast("timestamp_ntz"))
+    recent = first_visits.where(F.col("create_timestamp") >= F.lit(as_date(since)).cast("timestamp_ntz"))
     locs = locations.select("location_id", F.trim("location_name").alias("location_name"), "same_store",
                             brand_of(F.col("location_name")).alias("brand"))
-    rows = rows.join(locs, "location_id", "left")
+    rows = with_lead_time(recent, appointments).join(locs, "location_id", "left")
     return rows.select("person_id", "practice_id", "charge_id", "dos", month_start("dos").alias("month"),
                        "location_id", "location_name", "same_store", "brand", "referral", "booked", "lead_days")
 

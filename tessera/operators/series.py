@@ -8,13 +8,22 @@ from pyspark.sql import functions as F
 from tessera.operators.common import group_sequence, null_safe_join
 
 
+def bars_from_closes(closes: DataFrame, order=("ts",)) -> DataFrame:
+    """Bars of (symbol, close) rows: each opens at the close before it, the first one at its own.
+
+    Adds ``open`` and the bar's ``number`` in its symbol, from 0. One symbol may hold
+    most bars and still spreads over many tasks.
+    """
+    bars = group_sequence(closes, "symbol", list(order), "number", previous={"open": "close"})
+    return bars.withColumn("open", F.coalesce("open", "close"))
+
+
 def block_momentum(bars: DataFrame, n: int = 14, threshold: float = -70.0, order=("ts",)) -> DataFrame:
     """Per symbol and complete block of ``n`` bars: s = sum(close - open), 100 - 100 / (1 + s).
 
-    Bars are numbered per symbol with a range-partitioned sequence, so one
-    symbol holding most bars is still spread over many tasks.
+    Bars that have no ``number`` yet are numbered per symbol by ``order``.
     """
-    seq = group_sequence(bars, "symbol", list(order), "__k")
+    seq = (bars if "number" in bars.columns else group_sequence(bars, "symbol", list(order), "number")).withColumnRenamed("number", "__k")
     blocks = seq.groupBy("symbol", (F.floor(F.col("__k") / n)).cast("int").alias("block")).agg(
         F.sum(F.col("close") - F.col("open")).alias("s"), F.count(F.lit(1)).alias("__n"))
     blocks = blocks.where(F.col("__n") == n).drop("__n")

@@ -89,7 +89,7 @@ def run_brand_revenue(spark, root):
 
 def run_event_volume(spark, root):
     p = AgentPipeline(spark, root)
-    return K.event_volume(p.allocated(), p.t.appointments, p.t.event_types)
+    return K.event_volume(p.outcomes(), p.t.locations, p.t.event_types)
 
 
 def run_active_agent_count(spark, root):

@@ -13,7 +13,7 @@ from tessera.operators import identity as I
 from tessera.operators import revenue as R
 from tessera.operators import web_value as W
 from tessera.session import materialize, output_path
-from tessera.sources.sinks import replace_partitions, sink_overwrite
+from tessera.sources.sinks import sink_overwrite, write_snapshot
 from tessera.sources.tables import Tables
 
 AS_OF = "2024-01-15"
@@ -36,8 +36,7 @@ class Funnel:
         return N.booking_lead_time(self.first_visits(), self.t.appointments)
 
     def report(self) -> DataFrame:
-        fv = self.first_visits()
-        return N.new_patient_report(N.booking_lead_time(fv, self.t.appointments), fv, self.t.locations)
+        return N.new_patient_report(self.first_visits(), self.t.appointments, self.t.locations)
 
 
 class PaidCalls:
@@ -98,15 +97,14 @@ def run_multi_practice_audit(spark, root):
 
 def publish_new_patient_report(spark: SparkSession, root: str, as_of=AS_OF, close_day: int = 4,
                                out_dir: str | None = None) -> DataFrame:
-    """Replace the current report; on the close day also replace that month's history partition."""
+    """Replace the current report; on the close day also that month's snapshot, even if nothing is left in it."""
     as_of = as_of_date = as_date(as_of)
     load_time = dt.datetime.combine(as_of_date, dt.time())
     rows = Funnel(spark, root).report().withColumn("load_time", F.lit(load_time).cast("timestamp_ntz"))
     base = out_dir or output_path(spark, "new_patients")
     current = sink_overwrite(rows, f"{base}/current")
     if as_of.day == close_day:
-        snap = current.withColumn("snapshot_month", F.lit(as_of.replace(day=1)))
-        replace_partitions(snap, f"{base}/history", "snapshot_month")
+        write_snapshot(current, f"{base}/history", "snapshot_month", as_of.replace(day=1))
     return current
 
 

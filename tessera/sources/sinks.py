@@ -1,8 +1,10 @@
-"""Writing results: overwrite, append, CSV and partition-replacing snapshots.
+"""Writing results: published tables, dated snapshots, appended rows and CSV.
 
-A table is replaced by writing the new one beside it and then swapping the two
-names, so a failed job leaves the old table as it was. The replaced table stays
-beside the new one as ``_before_...`` until its owner removes it.
+A published table is a folder of numbered versions. A run writes its rows as the next
+version, which counts once its write is complete; readers take the newest complete
+one. So a reader always sees one whole version, also while the table is replaced or
+after a run that failed. Older versions stay for readers still at work, until the
+table's owner removes what ``older_versions`` lists.
 """
 
 from __future__ import annotations
@@ -14,28 +16,45 @@ from pyspark.sql import functions as F
 
 from tessera.sources.files import list_names, path_exists
 
+VERSION = "version-"
+
+
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """Names of all versions, also of broken ones, oldest first."""
+    return sorted(n for n in list_names(spark, path) if n.startswith(VERSION)) if path_exists(spark, path) else []
+
+
+def complete_versions(spark: SparkSession, path: str) -> list[str]:
+    """Paths of the versions that were written to the end, oldest first."""
+    whole = (f"{path.rstrip('/')}/{name}" for name in _versions(spark, path))
+    return [version for version in whole if path_exists(spark, f"{version}/_SUCCESS")]
+
+
+def older_versions(spark: SparkSession, path: str) -> list[str]:
+    """Paths that hold nothing current: the owner of the table may remove them once no reader uses them."""
+    current = max(complete_versions(spark, path), default="")
+    return [version for name in _versions(spark, path) if (version := f"{path.rstrip('/')}/{name}") < current]
+
 
 def publish(df: DataFrame, path: str) -> None:
-    """Write ``df`` beside ``path``, then put it in the place of what is there."""
-    context, run = df.sparkSession.sparkContext, uuid.uuid4().hex
-    target = context._jvm.org.apache.hadoop.fs.Path(path)
-    folder, name = target.getParent().toString(), target.getName()
-    fresh, before = (context._jvm.org.apache.hadoop.fs.Path(f"{folder}/_{kind}_{run}_{name.replace('=', '_')}") for kind in ("new", "before"))
-    df.write.parquet(fresh.toString())
-    fs = target.getFileSystem(context._jsc.hadoopConfiguration())
-    replaced = fs.exists(target)
-    if replaced and not fs.rename(target, before):
-        raise OSError(f"{path} cannot be moved aside")
-    if not fs.rename(fresh, target):
-        if replaced:
-            fs.rename(before, target)
-        raise OSError(f"{path} cannot be replaced")
+    """Write ``df`` as the newest version of the table at ``path``."""
+    names = _versions(df.sparkSession, path)
+    number = int(names[-1].split("-")[1]) + 1 if names else 1
+    df.write.parquet(f"{path.rstrip('/')}/{VERSION}{number:010d}-{uuid.uuid4().hex}")
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of a published table."""
+    versions = complete_versions(spark, path)
+    if not versions:
+        raise FileNotFoundError(f"no published table at {path}")
+    return spark.read.parquet(versions[-1])
 
 
 def sink_overwrite(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``df``; return the table as read back."""
     publish(df, path)
-    return df.sparkSession.read.parquet(path)
+    return read_published(df.sparkSession, path)
 
 
 def sink_append(df: DataFrame, path: str, load_time=None) -> DataFrame:
@@ -59,16 +78,6 @@ def sink_csv(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).options(**CSV_OPTIONS).csv(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_col: str) -> DataFrame:
-    """Write ``df`` partitioned by ``partition_col``, replacing only the partitions it holds.
-
-    Rerunning with the same rows leaves the table unchanged, so a repeated
-    daily or monthly run never duplicates a snapshot.
-    """
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def update_from_join(target: DataFrame, changes: DataFrame, keys, assignments: dict) -> DataFrame:
     """New snapshot of ``target`` where rows matching ``changes`` on ``keys`` take new values.
 
@@ -95,12 +104,23 @@ def write_snapshot(df: DataFrame, path: str, key_col: str, key_value) -> DataFra
     read, and rerunning with the same key replaces only its own snapshot, also
     when nothing is left in it.
     """
-    publish(df, f"{path.rstrip('/')}/{key_col}={key_value}")
-    return df.sparkSession.read.schema(df.schema).parquet(f"{path.rstrip('/')}/{key_col}={key_value}")
+    return sink_overwrite(df, f"{path.rstrip('/')}/{key_col}={key_value}")
+
+
+def _snapshots(spark: SparkSession, path: str, key_col: str) -> list[str]:
+    names = list_names(spark, path) if path_exists(spark, path) else []
+    return sorted(n for n in names if n.startswith(f"{key_col}=") and complete_versions(spark, f"{path.rstrip('/')}/{n}"))
+
+
+def read_snapshots(spark: SparkSession, path: str, key_col: str) -> DataFrame:
+    """All snapshots of a history table, each in its newest version, with ``key_col`` as a column."""
+    newest = [complete_versions(spark, f"{path.rstrip('/')}/{n}")[-1] for n in _snapshots(spark, path, key_col)]
+    if not newest:
+        raise FileNotFoundError(f"no snapshots at {path}")
+    return spark.read.option("basePath", path).parquet(*newest)
 
 
 def snapshot_before(spark: SparkSession, path: str, key_col: str, day) -> DataFrame | None:
     """The newest snapshot of a history table dated before ``day``, or None."""
-    names = list_names(spark, path) if path_exists(spark, path) else []
-    older = [n for n in names if n.startswith(f"{key_col}=") and n < f"{key_col}={day}"]
-    return spark.read.parquet(f"{path.rstrip('/')}/{max(older)}") if older else None
+    older = [n for n in _snapshots(spark, path, key_col) if n < f"{key_col}={day}"]
+    return read_published(spark, f"{path.rstrip('/')}/{older[-1]}") if older else None

@@ -14,11 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.contact import email_rule
 from tessera.operators.common import first_per_group
-from tessera.operators.history import diff_phone_rows
+from tessera.operators.history import diff_phone_rows, is_current_phone
 from tessera.operators.identity import phone_directory
 from tessera.sources.files import list_names, path_exists
 from tessera.sources.schemas import PERSON
-from tessera.sources.sinks import write_snapshot
+from tessera.sources.sinks import read_published, write_snapshot
 
 HISTORY_COLUMNS = ["person_id", "kind", "value", "slot", "status", "changed_at", "modify_date"]
 HISTORY_SCHEMA = ("person_id bigint, kind string, value string, slot int, status string, "
@@ -33,7 +33,7 @@ def previous_snapshot(spark: SparkSession, root: str, batch_id: int) -> DataFram
     older = [i for i in ids if i < batch_id]
     if not older:
         return spark.createDataFrame([], HISTORY_SCHEMA)
-    return spark.read.parquet(f"{root.rstrip('/')}/batch_id={older[-1]}").select(*HISTORY_COLUMNS)
+    return read_published(spark, f"{root.rstrip('/')}/batch_id={older[-1]}").select(*HISTORY_COLUMNS)
 
 
 def merge_contact_batch(history: DataFrame, people: DataFrame) -> DataFrame:
@@ -44,7 +44,8 @@ def merge_contact_batch(history: DataFrame, people: DataFrame) -> DataFrame:
     seen = history.groupBy("person_id").agg(F.max("changed_at").alias("__seen"))
     latest = latest.join(seen, "person_id", "left").where(F.col("__seen").isNull() | (F.col("__t") >= F.col("__seen")))
     changed = latest.select("person_id", "__t", (F.col("__seen").isNull()).alias("__new_person"))
-    current = history.where(F.col("status").isNull())
+    # A number that was added or replaced another is as current as a first one.
+    current = history.where(is_current_phone())
 
     # e-mail: a valid, different address replaces the current one
     e = F.lower(F.trim("email_address"))
@@ -76,10 +77,10 @@ def merge_contact_batch(history: DataFrame, people: DataFrame) -> DataFrame:
 
     updates = email_outdated.unionByName(phone_old)
     h = history.join(updates, ["person_id", "kind", "value"], "left")
-    hit = F.col("status").isNull() & F.col("__stamp").isNotNull()
+    hit = is_current_phone() & F.col("__stamp").isNotNull()
     h = h.select("person_id", "kind", "value",
                  F.when(hit & F.col("__new_slot").isNotNull(), F.col("__new_slot")).otherwise(F.col("slot")).alias("slot"),
-                 F.when(hit, F.col("__status")).otherwise(F.col("status")).alias("status"),
+                 F.when(hit, F.coalesce("__status", "status")).otherwise(F.col("status")).alias("status"),
                  F.when(hit, F.col("__stamp")).otherwise(F.col("changed_at")).alias("changed_at"),
                  F.when(hit, F.col("__stamp")).otherwise(F.col("modify_date")).alias("modify_date"))
     return h.unionByName(email_inserts).unionByName(phone_inserts).select(*HISTORY_COLUMNS)
@@ -112,4 +113,4 @@ def maintain_contact_history(spark: SparkSession, changes_dir: str, history_root
 def latest_history(spark: SparkSession, history_root: str) -> DataFrame:
     names = list_names(spark, history_root)
     ids = sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id="))
-    return spark.read.parquet(f"{history_root.rstrip('/')}/batch_id={ids[-1]}")
+    return read_published(spark, f"{history_root.rstrip('/')}/batch_id={ids[-1]}")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import calendar, series, web_value
-from tessera.sources.sinks import sink_overwrite, write_snapshot
+from tessera.sources.sinks import complete_versions, older_versions, read_published, read_snapshots, sink_overwrite, write_snapshot
 from tessera.streaming import contacts
 
 
@@ -65,8 +65,12 @@ def test_a_failed_overwrite_leaves_the_old_table(spark, tmp_path):
     sink_overwrite(spark.range(3), path)
     with pytest.raises(Exception, match="broken"):
         sink_overwrite(spark.range(5).select(F.raise_error(F.lit("broken")).cast("long").alias("id")), path)
-    assert spark.read.parquet(path).count() == 3
-    assert sink_overwrite(spark.read.parquet(path).where("id > 0"), path).count() == 2
+    old = read_published(spark, path)
+    assert old.count() == 3
+    assert sink_overwrite(old.where("id > 0"), path).count() == 2
+    # Who has begun to read the replaced version can go on; its owner sees that it may go.
+    assert old.count() == 3
+    assert len(complete_versions(spark, path)) == 2 and len(older_versions(spark, path)) == 2
 
 
 def test_an_empty_rerun_clears_its_snapshot(spark, tmp_path):
@@ -74,7 +78,7 @@ def test_an_empty_rerun_clears_its_snapshot(spark, tmp_path):
     assert write_snapshot(spark.range(3), path, "day", 1).count() == 3
     write_snapshot(spark.range(4), path, "day", 2)
     assert write_snapshot(spark.range(0), path, "day", 1).count() == 0
-    assert spark.read.parquet(path).count() == 4
+    assert [(r.day, r["count"]) for r in read_snapshots(spark, path, "day").groupBy("day").count().collect()] == [(2, 4)]
 
 
 def test_a_listing_fault_stops_the_batch(spark, tmp_path, monkeypatch):
