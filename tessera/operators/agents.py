@@ -10,6 +10,7 @@ Grain of each step:
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,23 +77,35 @@ def as_of_lit(as_of) -> F.Column:
     return F.lit(as_date(as_of))
 
 
-def daily_outcome_dedupe(status: DataFrame) -> DataFrame:
+def daily_outcome_dedupe(status: DataFrame, key: tuple[str, ...] = ("appt_id",)) -> DataFrame:
     """Per patient and past day keep every kept appointment, or else the earliest-booked unkept one.
 
-    Expected appointments all stay; rows without a status are dropped.
+    Expected appointments all stay; rows without a status are dropped.  ``key`` tells
+    appointments apart and settles ties.
     """
     rows = status.where(F.col("status").isNotNull())
     past = rows.where(F.col("status") != "expected")
-    unkept_first = F.min(F.when(F.col("status") == "unkept", F.struct("booked_at", "appt_id")))
+    unkept_first = F.min(F.when(F.col("status") == "unkept", F.struct("booked_at", *key)))
     past = attach_aggs(past, ["person_id", "appt_date"],
                        F.max((F.col("status") == "kept").cast("int")).alias("__has_kept"),
                        unkept_first.alias("__first_unkept"))
     keep = (((F.col("__has_kept") == 1) & (F.col("status") == "kept"))
-            | ((F.col("__has_kept") == 0) & (F.col("appt_id") == F.col("__first_unkept.appt_id"))))
+            | ((F.col("__has_kept") == 0) & (F.struct(*key) == F.struct(*[F.col(f"__first_unkept.{k}") for k in key]))))
     past = past.where(keep).select(*status.columns)
     return past.unionByName(rows.where(F.col("status") == "expected"))
 
 
+def outcomes_across_systems(*statuses: DataFrame) -> DataFrame:
+    """Resolve each patient's day over the appointments of several scheduling systems.
+
+    Each argument holds one system's ``appointment_status`` rows, labelled with its own
+    agents; ``source`` numbers them from 1.  A visit kept in one system settles the day
+    for all, and ids may repeat between systems.
+    """
+    numbered = [s.select(F.lit(k).alias("source"), "*") for k, s in enumerate(statuses, start=1)]
+    return daily_outcome_dedupe(reduce(DataFrame.unionByName, numbered), ("source", "appt_id"))
+
+
 def encounter_money(ledger_lines: DataFrame, transactions: DataFrame, charges: DataFrame,
                     posted_on: str = "transaction") -> DataFrame:
     """received and refunds per encounter (line source_id) from posted, unlinked ledger lines."""

@@ -57,7 +57,7 @@ def first_per_group(df: DataFrame, keys, order: Sequence[Column], last: bool = F
 
 
 def group_sequence(df: DataFrame, group_cols, order_cols: Sequence[str], out: str = "seq",
-                   previous: dict[str, str] | None = None) -> DataFrame:
+                   previous: dict[str, str] | None = None, sums: dict[str, Column] | None = None) -> DataFrame:
     """0-based position of each row within its group by ``order_cols`` (unique per group).
 
     A plain ``row_number`` window sends a whole group to one task.  Here the
@@ -66,9 +66,10 @@ def group_sequence(df: DataFrame, group_cols, order_cols: Sequence[str], out: st
     slice boundaries adds the row counts of its earlier slices.  Only groups at
     a slice edge can cross, so that offset table has at most two rows per
     slice and is broadcast. ``previous`` maps new columns to those whose value in the
-    row before they take; a slice's last row is carried into the next one.
+    row before they take; a slice's last row is carried into the next one. ``sums`` maps
+    new columns to whole numbers to be summed over all rows before.
     """
-    previous = previous or {}
+    previous, sums = previous or {}, sums or {}
     group_cols = _keys(group_cols)
     spark = df.sparkSession
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -77,6 +78,9 @@ def group_sequence(df: DataFrame, group_cols, order_cols: Sequence[str], out: st
     local_w = Window.partitionBy("__slice", *group_cols).orderBy(*order_cols)
     ranged = ranged.withColumn("__local", F.row_number().over(local_w) - 1)
     ranged = ranged.withColumns({new: F.lag(F.struct(old)).over(local_w) for new, old in previous.items()})
+    before = local_w.rowsBetween(Window.unboundedPreceding, -1)
+    ranged = ranged.withColumns({f"__own_{new}": value.cast("long") for new, value in sums.items()})
+    ranged = ranged.withColumns({new: F.coalesce(F.sum(f"__own_{new}").over(before), F.lit(0)) for new in sums})
     # The numbered slices feed three branches below; a reliable checkpoint
     # in the session's checkpoint folder computes the input and its range
     # shuffle once and gives each branch a short lineage that survives the
@@ -88,13 +92,17 @@ def group_sequence(df: DataFrame, group_cols, order_cols: Sequence[str], out: st
              .select(F.explode(F.array("lo", "hi")).alias("g")).select("g.*").distinct())
     edge_counts = (null_safe_join(ranged, F.broadcast(edges), group_cols, "left_semi")
                    .groupBy("__slice", *group_cols).agg(F.count(F.lit(1)).alias("__n"), *[
-                       F.max_by(F.struct(old), "__local").alias(f"__last_{new}") for new, old in previous.items()]))
+                       F.max_by(F.struct(old), "__local").alias(f"__last_{new}") for new, old in previous.items()], *[
+                       F.sum(f"__own_{new}").alias(f"__sum_{new}") for new in sums]))
     prior_w = (Window.partitionBy(*group_cols).orderBy("__slice")
                .rowsBetween(Window.unboundedPreceding, -1))
     offsets = (edge_counts.withColumn("__offset", F.coalesce(F.sum("__n").over(prior_w), F.lit(0)))
                .withColumns({f"__last_{new}": F.last(f"__last_{new}").over(prior_w) for new in previous})
+               .withColumns({f"__sum_{new}": F.sum(f"__sum_{new}").over(prior_w) for new in sums})
                .drop("__n"))
     out_df = null_safe_join(ranged, F.broadcast(offsets), ["__slice", *group_cols], "left")
     out_df = out_df.withColumns({new: F.coalesce(new, f"__last_{new}")[old] for new, old in previous.items()})
+    out_df = out_df.withColumns({new: F.col(new) + F.coalesce(f"__sum_{new}", F.lit(0)) for new in sums})
     return (out_df.withColumn(out, (F.coalesce(F.col("__offset"), F.lit(0)) + F.col("__local")).cast("long"))
-            .drop("__slice", "__local", "__offset", *[f"__last_{new}" for new in previous]))
+            .drop("__slice", "__local", "__offset", *[f"__last_{new}" for new in previous],
+                  *[f"__{kind}_{new}" for new in sums for kind in ("own", "sum")]))

@@ -3,7 +3,9 @@ booking lead time and the monthly report."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import as_date, month_start
@@ -87,6 +89,64 @@ def new_patient_report(first_visits: DataFrame, appointments: DataFrame, locatio
                        "location_id", "location_name", "same_store", "brand", "referral", "booked", "lead_days")
 
 
+def merge_charges(own: DataFrame, other: DataFrame, practice_id: str, names: dict[str, str] | None = None) -> DataFrame:
+    """Charges of two billing systems as one table, with the ``source`` (1 or 2) that each comes from.
+
+    ``other`` bills for one practice and calls some columns differently (``names``: from its
+    names to ours).  The systems overlap in time; a charge in both comes from ``own``.
+    """
+    aligned = other.withColumnsRenamed(names or {}).withColumn("practice_id", F.lit(practice_id))
+    missing = aligned.join(own.select("charge_id"), "charge_id", "left_anti").select(*own.columns)
+    return own.withColumn("source", F.lit(1)).unionByName(missing.withColumn("source", F.lit(2)))
+
+
+def new_patients_of_two_systems(own: DataFrame, other: DataFrame, practice_id: str, names: dict[str, str],
+                                service_items: DataFrame, appointments: DataFrame, locations: DataFrame) -> DataFrame:
+    """The new-patient report over two billing systems, with the ``source`` of each first visit (see merge_charges)."""
+    charges = merge_charges(own, other, practice_id, names)
+    visits = first_visit_per_practice(referral_type(qualifying_charges(charges, service_items), charges))
+    source = charges.where("source = 2").select("charge_id", "source").distinct()
+    return new_patient_report(visits, appointments, locations).join(source, "charge_id", "left").na.fill(1, ["source"]).select(
+        "person_id", "practice_id", "charge_id", "dos", "month", "location_id", "location_name", "same_store", "brand",
+        "referral", "booked", "lead_days", "source")
+
+
+def new_patient_restatement(qualifying: DataFrame, locations: DataFrame, as_of, close_day: int = 4,
+                            since="2019-01-01") -> DataFrame:
+    """New patients per month and brand as each monthly close saw them, and as known at ``as_of``.
+
+    A close at the start of a month's day ``close_day`` sees the charges created before
+    it. A later charge can move someone's first visit, so a visit counts from the first
+    close that sees it to the one that sees an earlier one.  Each person and practice
+    has one row per close at most; brands are counted before closes are summed up.
+    """
+    start, end = as_date(since), as_date(as_of)
+    months = [dt.date(start.year + m // 12, m % 12 + 1, 1) for m in range(start.month - 1, (end.year - start.year) * 12 + end.month)]
+    closes = [m for m in months if m.replace(day=close_day) <= end]
+    created = F.col("create_timestamp")
+    this_month = month_start("create_timestamp").cast("date")
+    seen = F.when(created < F.date_add(this_month, close_day - 1).cast("timestamp_ntz"), this_month).otherwise(F.add_months(this_month, 1))
+    # What only the last day sees comes after all closes.
+    seen = F.greatest(F.lit(start.replace(day=1)), F.when(seen <= F.lit(closes[-1] if closes else dt.date.min), seen).otherwise(F.lit(dt.date.max)))
+    visits = qualifying.where(created < F.lit(end).cast("timestamp_ntz")).groupBy("person_id", "practice_id", seen.alias("seen")).agg(
+        F.min(F.struct("dos", "create_timestamp", "charge_id", "location_id")).alias("first"))
+    order = Window.partitionBy("person_id", "practice_id").orderBy("seen")
+    visits = visits.withColumn("first", F.min("first").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    visits = visits.withColumn("replaced", F.lag("first").over(order)).where(~F.col("first").eqNullSafe(F.col("replaced")))
+    change = F.explode(F.array(F.struct(F.col("first").alias("visit"), F.lit(1).alias("n")), F.struct(F.col("replaced").alias("visit"), F.lit(-1).alias("n"))))
+    changes = visits.select("seen", change.alias("change")).where(
+        F.col("change.visit").isNotNull() & (F.col("change.visit.create_timestamp") >= F.lit(start).cast("timestamp_ntz")))
+    counted = changes.groupBy("seen", month_start("change.visit.dos").alias("month"), F.col("change.visit.location_id").alias("location_id")).agg(F.sum("change.n").alias("n"))
+    brands = locations.select("location_id", brand_of(F.col("location_name")).alias("brand"))
+    counted = counted.join(brands, "location_id", "left").groupBy("seen", "month", "brand").agg(F.sum("n").alias("n"))
+    # From here on there is a row for each close, month and brand.
+    each_close = F.explode(F.filter(F.array(*map(F.lit, closes)).cast("array<date>"), lambda c: c > F.col("month")))
+    rows = counted.select("*", each_close.alias("snapshot_month"))
+    rows = rows.groupBy("snapshot_month", "month", "brand").agg(
+        F.coalesce(F.sum(F.when(F.col("seen") <= F.col("snapshot_month"), F.col("n"))), F.lit(0)).alias("reported"), F.sum("n").alias("known_now"))
+    return rows.where("reported != 0 or known_now != 0")
+
+
 def multi_practice_audit(qualifying: DataFrame) -> DataFrame:
     """Charges of people seen at several practices on fewer distinct dates than practices."""
     per_person = qualifying.groupBy("person_id").agg(F.countDistinct("practice_id").alias("practices"),

@@ -141,22 +141,24 @@ def shared_phone_exclusions(conversions: DataFrame, matches: DataFrame, person:
     return rows.select("person_id", "caller", "booking_rank", "score", (F.col("score") < 0).alias("excluded"))
 
 
+def money_since(starts: DataFrame, ledger_lines: DataFrame, transactions: DataFrame, charges: DataFrame) -> DataFrame:
+    """received and refunds per person (``person_id``, ``since``) from posted lines created on ``since`` or later."""
+    tx = transactions.select("trans_id", "person_id", "type")
+    lines = (unlinked_lines(ledger_lines, charges).where(F.col("post_ind") == "Y").drop("person_id")
+             .join(tx, "trans_id", "inner").join(starts, "person_id", "inner")
+             .where(F.to_date("create_timestamp") >= F.col("since")))
+    received, refunds = _received_refunds()
+    return lines.groupBy("person_id").agg(received.alias("received"), refunds.alias("refunds"))
+
+
 def paid_call_roi(matches: DataFrame, exclusions: DataFrame, conversions: DataFrame, callers: DataFrame,
                   ledger_lines: DataFrame, transactions: DataFrame, charges: DataFrame) -> DataFrame:
     """Matched paid callers minus exclusions, with booking lag and revenue since the first visit."""
     excluded = exclusions.where(F.col("excluded")).select("person_id")
     rows = (matches.select("person_id", "caller", "first_call_date").join(excluded, "person_id", "left_anti")
             .join(conversions.select("person_id", "first_booked", "first_dos", "paid"), "person_id", "left"))
-    tx = transactions.select("trans_id", F.col("person_id").alias("__tp"), "type")
-    lines = (unlinked_lines(ledger_lines, charges).where(F.col("post_ind") == "Y")
-             .join(tx, "trans_id", "inner")
-             .select(F.col("__tp").alias("person_id"), "paid_amt", "adj_amt", "type",
-                     F.to_date("create_timestamp").alias("line_date")))
-    starts = rows.where(F.col("first_dos").isNotNull()).select("person_id", "first_dos")
-    lines = lines.join(starts, "person_id", "inner").where(F.col("line_date") >= F.col("first_dos"))
-    received, refunds = _received_refunds()
-    money = lines.groupBy("person_id").agg(received.alias("received"), refunds.alias("refunds"))
-    rows = rows.join(money, "person_id", "left")
+    starts = rows.where(F.col("first_dos").isNotNull()).select("person_id", F.col("first_dos").alias("since"))
+    rows = rows.join(money_since(starts, ledger_lines, transactions, charges), "person_id", "left")
     converted = F.col("first_dos").isNotNull()
 
     def rev(c):
@@ -232,3 +234,38 @@ def cohort_revenue(report: DataFrame, ledger_lines: DataFrame, transactions: Dat
     rows = null_safe_join(months, earned, keys).withColumn("net", F.coalesce("net", zero()).cast(TOTAL))
     so_far = Window.partitionBy("cohort", "brand").orderBy("month_no").rowsBetween(Window.unboundedPreceding, 0)
     return rows.select(*keys, "patients", "net", F.sum("net").over(so_far).cast(TOTAL).alias("net_to_date"))
+
+
+def reconcile_ledger(ledger_lines: DataFrame, transactions: DataFrame, charges: DataFrame, appointments: DataFrame,
+                     outcomes: DataFrame) -> DataFrame:
+    """Why each month's ledger lines reach the agent revenue reports or not: one reason per line, first fit.
+
+    ``outcomes`` holds the resolved appointments that those reports are made of.
+    """
+    tx = transactions.select("trans_id", "type", F.coalesce(F.col("post_ind") == "Y", F.lit(False)).alias("posted"))
+    linked = charges.where(F.col("link_id").isNotNull()).select("charge_id").distinct().withColumn("linked", F.lit(True))
+    # Encounters are marked once each, so a line stays one line however many appointments it has.
+    booked = appointments.select(F.col("enc_id").alias("source_id"), F.lit(0).alias("resolved")).union(
+        outcomes.select("enc_id", F.lit(1))).where("source_id is not null").groupBy("source_id").agg(F.max("resolved").alias("resolved"))
+    rows = ledger_lines.select("trans_id", "charge_id", "source_id", "create_timestamp", "paid_amt", "adj_amt")
+    rows = rows.join(tx, "trans_id", "left").join(linked, "charge_id", "left").join(booked, "source_id", "left")
+    reason = (F.when(F.col("posted").isNull(), "unknown_transaction").when(~F.col("posted"), "not_posted")
+              .when(F.col("linked"), "linked_charge").when(F.col("resolved").isNull(), "no_appointment")
+              .when(F.col("resolved") == 0, "not_resolved").otherwise("counted"))
+    refund = F.when(F.col("type") == "R", F.coalesce("adj_amt", zero())).otherwise(zero())
+    return rows.groupBy(F.trunc("create_timestamp", "month").alias("month"), reason.alias("reason")).agg(
+        F.count(F.lit(1)).alias("lines"), (-F.sum(F.coalesce("paid_amt", zero()))).cast(TOTAL).alias("received"),
+        (-F.sum(refund)).cast(TOTAL).alias("refunds"))
+
+
+def reconciliation_gaps(reconciled: DataFrame, net: DataFrame, brands: DataFrame, n_outcomes: int) -> DataFrame:
+    """Totals of the ledger and of the reports side by side, and whether they differ beyond rounding."""
+    money = F.col("received") + F.col("refunds")
+    ledger = reconciled.groupBy().agg(
+        F.sum(F.when(F.col("reason").isin("no_appointment", "not_resolved", "counted"), money)).alias("net_revenue"),
+        F.sum(F.when(F.col("reason") == "counted", money)).alias("brand_revenue"))
+    ledger = ledger.select(F.explode(F.create_map(*[x for name in ledger.columns for x in (F.lit(name), F.col(name))])).alias("report", "ledger"))
+    reports = net.groupBy().agg(F.sum("net").cast(TOTAL).alias("total")).select(F.lit("net_revenue").alias("report"), "total", F.lit(0.0).alias("rounding")).union(
+        brands.groupBy().agg(F.sum("net").cast(TOTAL)).select(F.lit("brand_revenue"), "*", F.lit(0.01 * n_outcomes)))
+    both = ledger.join(reports, "report").na.fill(0)
+    return both.withColumn("differs", F.abs(F.coalesce("ledger", zero()) - F.coalesce("total", zero())) > F.col("rounding"))

@@ -28,9 +28,9 @@ class AgentPipeline:
     def outcomes(self) -> DataFrame:
         return K.daily_outcome_dedupe(self.status())
 
-    def allocated(self) -> DataFrame:
+    def allocated(self, outcomes: DataFrame | None = None) -> DataFrame:
         money = K.encounter_money(self.t.ledger_lines, self.t.transactions, self.t.charges)
-        return K.allocate_encounter_revenue(self.outcomes(), money, self.t.locations)
+        return K.allocate_encounter_revenue(outcomes if outcomes is not None else self.outcomes(), money, self.t.locations)
 
     def daily(self) -> DataFrame:
         return K.agent_daily_presence(self.outcomes())

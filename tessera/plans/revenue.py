@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import as_date
+from tessera.operators import calls as C
 from tessera.operators import funnel as N
 from tessera.operators import identity as I
 from tessera.operators import revenue as R
 from tessera.operators import web_value as W
+from tessera.operators.agents import brand_revenue
+from tessera.plans.agents import AgentPipeline
 from tessera.session import materialize, output_path
 from tessera.sources.sinks import sink_overwrite, write_snapshot
 from tessera.sources.tables import Tables
@@ -112,6 +115,44 @@ def run_new_patient_report_publish(spark, root):
     return publish_new_patient_report(spark, root)
 
 
+def run_new_patient_restatement(spark, root, as_of=AS_OF, close_day: int = 4):
+    f = Funnel(spark, root)
+    return N.new_patient_restatement(f.qualifying(), f.t.locations, as_of, close_day)
+
+
+def publish_revenue_reconciliation(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Publish where the ledger's money goes, and how its totals compare with the reports made from it."""
+    agents = AgentPipeline(spark, root)
+    t, outcomes = agents.t, materialize(agents.outcomes())
+    base = out_dir or output_path(spark, "ledger")
+    rows = sink_overwrite(R.reconcile_ledger(t.ledger_lines, t.transactions, t.charges, t.appointments, outcomes), f"{base}/reconciliation")
+    net = R.net_revenue(t.ledger_lines, t.transactions, t.charges)
+    sink_overwrite(R.reconciliation_gaps(rows, net, brand_revenue(agents.allocated(outcomes)), outcomes.count()), f"{base}/reconciliation_gaps")
+    return rows
+
+
+def run_revenue_reconciliation(spark, root):
+    return publish_revenue_reconciliation(spark, root)
+
+
+def publish_channel_revenue(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the touch feed of all tracked calls, and what each channel earns by it."""
+    p = PaidCalls(spark, root)
+    base = out_dir or output_path(spark, "channels")
+    t = p.t
+    feed = sink_overwrite(C.channel_touches(t.calls, p.risk(), t.appointments, t.ledger_lines, t.transactions, t.charges), f"{base}/touches")
+    return sink_overwrite(C.channel_revenue(feed), f"{base}/revenue")
+
+
+def run_channel_revenue(spark, root):
+    return publish_channel_revenue(spark, root)
+
+
+def run_missed_call_cases(spark, root):
+    t = Tables(spark, root)
+    return C.missed_call_cases(t.calls, I.phone_directory(t.person))
+
+
 def run_paid_callers(spark, root):
     return PaidCalls(spark, root).callers()
 
