@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from tessera.llm import arrays
 from tessera.session import ensure_checkpoint_dir
 
-#: Weight of the prior against the counts, the least z-score and log-odds of a lexicon token, and the largest lexicon.
-PRIOR, LEAST_Z, LEAST_ODDS, LEXICON_SIZE = 0.1, 3.0, 1.5, 50_000
+#: Weight of the prior against the counts, and the least z-score and log-odds of a lexicon token.
+PRIOR, LEAST_Z, LEAST_ODDS = 0.1, 3.0, 1.5
 #: Lengths in bytes of the beginnings that count as tokens.
 STEMS = (5, 6, 7, 8)
 #: Labelled documents that are learned from, at most: a sample by a hash of the id.
@@ -121,7 +121,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         (odds("toxic", toxic) - odds("clean", clean)).alias("weight"),
         F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior)).alias("spread"),
     )
-    lexicon = scored.where((F.col("weight") > LEAST_Z * F.col("spread")) & (F.col("weight") > LEAST_ODDS)).orderBy(F.desc(F.col("weight") / F.col("spread")), "token").limit(LEXICON_SIZE).collect()
+    lexicon = scored.where((F.col("weight") > LEAST_Z * F.col("spread")) & (F.col("weight") > LEAST_ODDS)).select("token", "weight", "clean").collect()
     tokens = np.array([r.token for r in lexicon], np.int64).view(np.uint64)
     order = np.argsort(tokens)
     weights, shares = np.array([r.weight for r in lexicon]), np.array([(r.clean + 0.5) / (clean + 1) for r in lexicon])
@@ -155,23 +155,28 @@ def segments(at: np.ndarray, weights: np.ndarray, step: float) -> list[tuple[int
 
     Tokens in ``at`` add their weight, every other one takes ``step`` off. This is
     the linear scan with a stack of candidates: a new hit starts a candidate, which
-    swallows earlier ones as long as the joint segment scores more than they do.
+    swallows earlier ones as long as the joint segment scores more than they do. Each
+    candidate knows the nearest earlier one that begins lower, the only one it can
+    join; where there is none, all earlier ones are final.
     """
-    stack: list[tuple[int, int, float, float]] = []  # first, last, total before, total after
+    found: list[tuple[int, int, float, float, int]] = []
+    stack: list[tuple[int, int, float, float, int]] = []  # first, last, total before, total after, lower neighbour
     total, previous = 0.0, -1
     for i, w in zip(at.tolist(), weights.tolist(), strict=True):
         total -= step * (i - previous - 1)
         first, left, total, previous = i, total, total + w, i
-        while stack:
-            j = len(stack) - 1
-            while j >= 0 and stack[j][2] >= left:
-                j -= 1
-            if j < 0 or stack[j][3] >= total:
-                break
-            first, _, left, _ = stack[j]
-            del stack[j:]
-        stack.append((first, i, left, total))
-    return [(a, b, right - left) for a, b, left, right in stack]
+        lower = len(stack) - 1
+        while lower >= 0 and stack[lower][2] >= left:
+            lower = stack[lower][4]
+        while lower >= 0 and stack[lower][3] < total:
+            first, _, left, _, further = stack[lower]
+            del stack[lower:]
+            lower = further
+        if lower < 0:
+            found += stack
+            stack = []
+        stack.append((first, i, left, total, lower))
+    return [(a, b, right - left) for a, b, left, right, _ in found + stack]
 
 
 def _score(model: ToxicityModel):
@@ -188,8 +193,8 @@ def _score(model: ToxicityModel):
                     best = np.where(model.tokens[spot] == tokens, model.weights[spot], 0).max(axis=1)
                     hits = np.flatnonzero(best)
                     row = np.searchsorted(first, hits, "right") - 1
-                    for r in np.unique(row).tolist():
-                        own = hits[row == r]
+                    for own in np.split(hits, np.flatnonzero(np.diff(row)) + 1) if len(hits) else []:
+                        r = int(np.searchsorted(first, own[0], "right")) - 1
                         n = int(first[r + 1] - first[r])
                         for a, b, s in segments(own - first[r], best[own], model.step):
                             expected = model.k * n * math.exp(-model.rate * s)
