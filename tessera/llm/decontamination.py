@@ -5,7 +5,7 @@ a passage still gives equal seeds where single words were replaced. Of any ``WIN
 aligned words, two may differ and each mask still has a placement that misses both.
 Seeds that training and benchmark texts share propose an alignment, and the words
 around it are compared: a leak is a window with at least ``LEAST_EQUAL`` equal words.
-All steps are DataFrame expressions.
+Items too short for a window are looked for whole and word for word. All steps are DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 MASKS = ((0, 1, 3, 6, 7), (0, 1, 4, 6, 7))
 WINDOW, LEAST_EQUAL = 13, 11
+#: Items with fewer words are everyday phrases: only a text that says nothing else repeats them.
+LEAST_WORDS = 5
 #: Benchmark seeds up to this number go to all tasks (16 bytes each and their items); more are joined by shuffle.
 BROADCAST_SEEDS = 1_000_000
 
@@ -36,11 +38,14 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and ``text``.
     Returns one row per pair: ``doc_id``, ``item_id``, ``equal_words`` (in the best
-    window of 13) and ``at_word`` (where that window starts in the document). Null and
-    empty texts and items under 13 words match nothing. Rows that share an id, or have
-    none, are reported together under it.
+    window of 13) and ``at_word`` (where that window starts in the document). An item
+    under 13 words matches where all its words stand in a row, one under 5 only a text
+    of just these words; ``equal_words`` is then their number. Null and empty texts and
+    items match nothing. Rows that share an id, or have none, are reported together
+    under it.
     """
-    items = benchmark.select("item_id", word_keys(F.col("text")).alias("item_keys")).where(F.size("item_keys") >= WINDOW).distinct()
+    all_items = benchmark.select("item_id", word_keys(F.col("text")).alias("item_keys")).where(F.size("item_keys") > 0).distinct()
+    items = all_items.where(F.size("item_keys") >= WINDOW)
     planted = items.select("item_id", "item_keys", F.posexplode(seeds(F.col("item_keys"))).alias("item_at", "seed"))
     wanted = planted.select("seed", "item_id", F.size("item_keys").alias("n"), F.expr(f"item_at div {len(MASKS)}").alias("item_at"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), word_keys(F.col("text")).alias("keys"))
@@ -55,7 +60,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.sequence(F.lit(1), F.size("same") - WINDOW + 1),
         lambda j: F.struct(F.aggregate(F.slice("same", j, WINDOW), F.lit(0), lambda n, x: n + x).alias("equal"), (-(j - 1 + F.col("shift"))).alias("before")),
     )
-    return (
+    leaks = (
         pairs.join(F.broadcast(items) if small else items, "item_id")
         .withColumn("same", same)
         .select("doc_id", "item_id", F.array_max(windows).alias("best"))
@@ -63,6 +68,22 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .groupBy("doc_id", "item_id").agg(F.max("best").alias("best"))
         .select("doc_id", "item_id", F.col("best.equal").alias("equal_words"), F.greatest(-F.col("best.before"), F.lit(0)).alias("at_word"))
     )
+    short = all_items.where(F.size("item_keys") < WINDOW)
+    # At most one length for each number of words below the window.
+    lengths = sorted(r[0] for r in short.select(F.size("item_keys")).distinct().collect())
+    return leaks.union(whole_items(texts, short, lengths)) if lengths else leaks
+
+
+def whole_items(texts: DataFrame, short: DataFrame, lengths: list[int]) -> DataFrame:
+    """Documents that hold all words of a short item in a row, with the first place."""
+    keys = F.col("keys")
+    runs = []
+    for n in lengths:
+        places = F.size(keys) - n if n >= LEAST_WORDS else F.when(F.size(keys) == n, 0)
+        starts = F.when(places >= 0, F.sequence(F.lit(0), places)).otherwise(F.array().cast("array<int>"))
+        runs.append(F.transform(starts, lambda i, n=n: F.struct(F.slice(keys, i + 1, n).alias("item_keys"), i.alias("at"))))
+    found = texts.select("doc_id", F.explode(F.flatten(F.array(*runs))).alias("run")).select("doc_id", "run.*").join(short, "item_keys")
+    return found.groupBy("doc_id", "item_id").agg(F.max(F.size("item_keys")).alias("equal_words"), F.min("at").alias("at_word"))
 
 
 def contamination_report(spark, root: str) -> DataFrame:
