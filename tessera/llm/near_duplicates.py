@@ -9,8 +9,8 @@
    smallest id, so edges grow with the bucket, not with its square.
 4. Connected buckets are candidate clusters. Inside a cluster an inverted index
    over the full sets finds the true links; only edges that join two parts are
-   returned. Clusters over ``BLOCK`` texts are split in blocks and compared block
-   by block in separate tasks.
+   returned. Clusters over ``BLOCK`` texts or ``BLOCK_SHINGLES`` shingles are split
+   in blocks and compared block by block in separate tasks.
 5. Connected components of the links are the result.
 
 A pair at similarity 0.8 shares no bucket with probability 1.3e-7.
@@ -29,7 +29,8 @@ from tessera.session import ensure_checkpoint_dir
 
 BANDS, BAND_ROWS = 40, 5
 BINS = BANDS * BAND_ROWS
-BLOCK = 4096
+#: What one task compares, at most twice: texts, and shingles of all of them.
+BLOCK, BLOCK_SHINGLES = 4096, 1 << 21
 SPACES = arrays.byte_set(b" \t\n\x0b\x0c\r")
 FOLD = arrays.ascii_lower()
 
@@ -190,16 +191,18 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80) -
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = texts.mapInArrow(_sign(words), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>").checkpoint()
-    equal = signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node"), F.min_by("bands", "doc_id").alias("bands"))
+    equal = signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node"), F.min_by("bands", "doc_id").alias("bands"), F.max("n_shingles").alias("n_shingles"))
     banded = equal.select("node", F.explode("bands").alias("bucket"))
     buckets = banded.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last")
     clusters = connected_components(banded.join(buckets, "bucket").where("node != hub").select("node", "hub").distinct(), "node", "hub")
 
-    sizes = clusters.groupBy("component").count()
-    total = clusters.count()
-    blocks = F.ceil(F.col("count") / BLOCK).cast("int")
+    clusters = clusters.join(equal.groupBy("node").agg(F.sum("n_shingles").alias("n_shingles")), "node").checkpoint()
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    sizes = clusters.groupBy("component").agg(blocks.alias("blocks"))
+    total = clusters.agg(F.greatest(F.count("*") / BLOCK, F.coalesce(F.sum("n_shingles"), F.lit(0)) / BLOCK_SHINGLES)).first()[0]
+    blocks = F.col("blocks")
     block = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    small = F.struct(F.pmod(F.xxhash64("component"), F.lit(total // BLOCK * 4 + 4)).alias("part"), F.lit(0).alias("i"), F.lit(0).alias("j"))
+    small = F.struct(F.pmod(F.xxhash64("component"), F.lit(int(total) * 4 + 4)).alias("part"), F.lit(0).alias("i"), F.lit(0).alias("j"))
     pairs = F.transform(F.sequence(F.lit(0), blocks - 1), lambda k: F.struct(F.col("component").alias("part"), F.least(k, block).alias("i"), (F.greatest(k, block) + 1).alias("j")))
     dealt = clusters.join(sizes, "component").select("node", "component", F.explode(F.when(blocks == 1, F.array(small)).otherwise(pairs)).alias("g"))
     links = (

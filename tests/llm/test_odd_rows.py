@@ -234,7 +234,7 @@ def test_pipeline_stages(spark, docs, tables, tmp_path):
         ids[name] = sorted(r.doc_id for r in kept.select("doc_id").collect() if r.doc_id is not None)
         if name != "tokens":
             assert kept.columns == docs.columns
-    assert ids["near_duplicates"] == [1, 2, 3, 4, 6, 8, *range(20, 28), 40]
+    assert ids["near_duplicates"] == [1, 2, 3, 4, 6, 8, 8, *range(20, 28), 40]  # two texts share id 8
     assert ids["decontamination"] == [i for i in ids["repeated_text"] if i != 8]
     assert ids["tokens"] == ids["decontamination"]
     for _, stage in corpus_pipeline.STAGES:
