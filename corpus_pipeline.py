@@ -20,6 +20,8 @@ from tessera.llm.word_table import encode_and_decode
 from tessera.llm.words import tokenizer_file
 from tessera.session import output_path
 
+KEY = "_document"
+
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that are more likely clean than toxic."""
@@ -29,13 +31,21 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group, and one of repeated rows.
 
-    Rows without an id stay.
+    Different texts that share an id are documents of their own. Rows without an id stay.
     """
-    gone = near_duplicate_classes(docs).where("not kept and doc_id is not null").select("doc_id").distinct()
-    left = docs.join(gone, "doc_id", "left_anti").select(docs.columns)
-    repeated = left.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
-    single = left.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
-    return left.join(repeated, "doc_id", "left_anti").select(docs.columns).union(single)
+    key = F.col("doc_id").cast("long")
+    shared = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if not shared.isEmpty():
+        # Their texts get ids beyond all others.
+        own = F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+        several = docs.join(shared, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
+        alone = docs.join(shared, "doc_id", "left_anti").select(docs.columns)
+        rows = alone.withColumn(KEY, key).union(several.withColumn(KEY, own))
+    else:
+        rows = docs.withColumn(KEY, key)
+    classes = near_duplicate_classes(rows.select(F.col(KEY).alias("doc_id"), "text"))
+    gone = classes.where("not kept and doc_id is not null").select(F.col("doc_id").alias(KEY)).distinct()
+    return rows.join(gone, KEY, "left_anti").select(docs.columns)
 
 
 def repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
