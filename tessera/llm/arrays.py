@@ -12,13 +12,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 PIECE_BYTES = 2 << 20
+BATCH_BYTES = "4MB"
 # Odd multipliers of well-known 64-bit mixers.
 MIX_A = np.uint64(0x9E3779B97F4A7C15)
 MIX_B = np.uint64(0xBF58476D1CE4E5B9)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Hand rows to Python in batches of a few megabytes, however long their texts are."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def text_pieces(batch: pa.RecordBatch, column: str = "text", piece_bytes: int = PIECE_BYTES):
     """Yield ``(rows, data, offsets)``: a slice of the batch, its bytes, and row offsets.
 

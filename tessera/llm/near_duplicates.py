@@ -189,6 +189,7 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80) -
     unless it has the same words as a row with one.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    arrays.bound_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = texts.mapInArrow(_sign(words), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>").checkpoint()
     equal = signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node"), F.min_by("bands", "doc_id").alias("bands"), F.max("n_shingles").alias("n_shingles"))

@@ -30,7 +30,7 @@ from tessera.session import ensure_checkpoint_dir
 
 LENGTH, GRAM = 100, 32
 REACH = LENGTH - GRAM
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: Different surroundings of one gram that are sorted together; a gram with more is split by string.
 MOST_COMPARED = BLOCK_BYTES // (REACH + LENGTH)
 #: A place packs a tag of its text above the offset, which tells apart rows that share an id.
@@ -265,6 +265,7 @@ def _later_strings(texts: DataFrame, grams: list[int]) -> DataFrame:
 def _with_ranges(texts: DataFrame, most: int = MOST_COMPARED) -> DataFrame:
     """Add ``tag`` and the covered ``ranges`` to rows with ``doc_id`` and ``text``, neither of them null."""
     ensure_checkpoint_dir(texts.sparkSession)
+    arrays.bound_batches(texts.sparkSession)
     texts = texts.withColumn("tag", F.xxhash64("text").bitwiseAND(0x3FFFFFF))
     marks = (
         texts.select("doc_id", "text", "tag").mapInArrow(_anchor_rows, "doc_id long, place long, gram long, around long")

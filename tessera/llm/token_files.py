@@ -58,6 +58,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     A null text is empty. Rows without an id come first; rows with equal ids stay
     next to each other in any order. An existing ``path`` is refused.
     """
+    arrays.bound_batches(docs.sparkSession)
     (
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
         .repartitionByRange("doc_id")

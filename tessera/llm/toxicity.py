@@ -94,6 +94,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     texts = docs.where("text is not null").select("doc_id", "text")
     text_key = [F.xxhash64("text").alias("a"), F.hash("text").alias("b"), F.length("text").alias("c")]
     ensure_checkpoint_dir(docs.sparkSession)
+    arrays.bound_batches(docs.sparkSession)
     single = (
         texts.join(F.broadcast(marked), "doc_id")
         .groupBy(*text_key).agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
@@ -207,6 +208,7 @@ def _score(model: ToxicityModel):
 
 
 def _scored(texts: DataFrame, model: ToxicityModel) -> DataFrame:
+    arrays.bound_batches(texts.sparkSession)
     return texts.mapInArrow(_score(model), "doc_id long, surprise double, passages array<struct<start: int, stop: int, expected: double>>")
 
 
@@ -222,6 +224,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Keep rows, with all their columns, whose text scores under one half."""
+    arrays.bound_batches(docs.sparkSession)
     score = _score(model)
 
     def keep(source):

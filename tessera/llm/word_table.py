@@ -214,6 +214,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
     like any other. A tokenizer file with other rules for splitting texts is refused.
     """
     require_rules(tokenizer, **RULES)
+    arrays.bound_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     lists = texts.mapInArrow(_slices(tokenizer, False), "slice long, number int, word string")
     encoded = lists.repartition("word").sortWithinPartitions("word").mapInArrow(_encode(tokenizer), "slice long, numbers binary, ids binary, sizes binary")
