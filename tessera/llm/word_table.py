@@ -18,7 +18,7 @@ import hashlib
 import re
 import unicodedata
 import zlib
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ from tokenizers import Tokenizer
 from tessera.llm import arrays
 from tessera.llm.words import byte_letters, require_rules, tokenizer_file
 
-SLICE_BYTES = 32 << 20
+SLICE_BYTES = 16 << 20
 #: Encoded words a task gathers before it hands them to their slices.
 GATHERED = 1 << 20
 # The split rule of the vocabulary: contractions, letters, single digits, other signs.
@@ -93,7 +93,9 @@ def _slices(tokenizer: str, with_texts: bool):
 
         def done():
             # A slice is known by its place; the checksums tell if the rows came in another order.
-            place = [partition, number, len(docs), zlib.crc32(b"".join(sequences)), zlib.crc32("\n".join(words.numbers).encode())]
+            texts_sum = reduce(lambda total, own: zlib.crc32(own, total), sequences, 0)
+            words_sum = reduce(lambda total, word: zlib.crc32(word.encode() + b"\n", total), words.numbers, 0)
+            place = [partition, number, len(docs), texts_sum, words_sum]
             key = int.from_bytes(hashlib.blake2b(repr(place).encode(), digest_size=8).digest(), "little", signed=True)
             if with_texts:
                 flat = np.frombuffer(b"".join(sequences), np.uint8).reshape(-1, 4)
