@@ -103,6 +103,17 @@ def binary_array(data: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
 
 
+def release_unused() -> None:
+    """Hand memory that Arrow keeps for later back to the system.
+
+    A Python worker outlives its tasks, so what one task leaves behind would count
+    against the executor while the next ones run.
+    """
+    pa.default_memory_pool().release_unused()
+
+
 def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The non-empty batches of a task."""
-    return (b for b in source if b.num_rows)
+    """The non-empty batches of a task; memory unused before and after them is released."""
+    release_unused()
+    yield from (b for b in source if b.num_rows)
+    release_unused()

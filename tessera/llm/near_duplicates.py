@@ -163,6 +163,7 @@ def _verify(words: int, percent: int):
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def run(table: pa.Table) -> pa.Table:
+        arrays.release_unused()
         nodes, clusters, shingles, sizes = [], [], [], []
         for batch in table.combine_chunks().to_batches():
             for rows, data, offsets in arrays.text_pieces(batch):

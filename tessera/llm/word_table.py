@@ -172,14 +172,20 @@ def _unpacked(value: pa.Scalar, kind: str) -> np.ndarray:
     return np.frombuffer(pa.decompress(data[4:], int.from_bytes(data[:4].to_pybytes(), "little"), "zstd"), kind)
 
 
+def _pieces(tokenizer: str) -> list[str]:
+    """The vocabulary by id; the tokenizer itself is not kept."""
+    model = Tokenizer.from_file(tokenizer)
+    return [model.id_to_token(i) or "" for i in range(model.get_vocab_size())]
+
+
 def _assemble(tokenizer: str):
     schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary()), ("decoded", pa.string())])
 
     def run(texts: pa.Table, words: pa.Table) -> pa.Table:
         if texts.num_rows == 0 or (words.num_rows == 0 and texts.column("n_words")[0].as_py()):
             raise RuntimeError("the input came in another order when it was read again; checkpoint it first")
-        model = Tokenizer.from_file(tokenizer)
-        pieces = [model.id_to_token(i) or "" for i in range(model.get_vocab_size())]
+        arrays.release_unused()
+        pieces = _pieces(tokenizer)
         n_words = texts.column("n_words")[0].as_py()
         ids_of, text_of = [b""] * n_words, [""] * n_words
         for k in range(words.num_rows):
