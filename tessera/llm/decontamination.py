@@ -74,15 +74,17 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return leaks.union(whole_items(texts, short, lengths)) if lengths else leaks
 
 
+def word_runs(keys: Column, n: int) -> Column:
+    """All runs of ``n`` words with their places; of fewer than ``LEAST_WORDS``, only the whole text."""
+    places = F.size(keys) - n if n >= LEAST_WORDS else F.when(F.size(keys) == n, 0)
+    starts = F.when(places >= 0, F.sequence(F.lit(0), places)).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda i: F.struct(F.slice(keys, i + 1, n).alias("item_keys"), i.alias("at")))
+
+
 def whole_items(texts: DataFrame, short: DataFrame, lengths: list[int]) -> DataFrame:
     """Documents that hold all words of a short item in a row, with the first place."""
-    keys = F.col("keys")
-    runs = []
-    for n in lengths:
-        places = F.size(keys) - n if n >= LEAST_WORDS else F.when(F.size(keys) == n, 0)
-        starts = F.when(places >= 0, F.sequence(F.lit(0), places)).otherwise(F.array().cast("array<int>"))
-        runs.append(F.transform(starts, lambda i, n=n: F.struct(F.slice(keys, i + 1, n).alias("item_keys"), i.alias("at"))))
-    found = texts.select("doc_id", F.explode(F.flatten(F.array(*runs))).alias("run")).select("doc_id", "run.*").join(short, "item_keys")
+    runs = F.flatten(F.array(*[word_runs(F.col("keys"), n) for n in lengths]))
+    found = texts.select("doc_id", F.explode(runs).alias("run")).select("doc_id", "run.*").join(short, "item_keys")
     return found.groupBy("doc_id", "item_id").agg(F.max(F.size("item_keys")).alias("equal_words"), F.min("at").alias("at_word"))
 
 
