@@ -29,7 +29,7 @@ def _encode(tokenizer: str, end_id: int):
     end = np.array([end_id], "<u4").tobytes()
 
     def run(source):
-        encode, part, segment = text_encoder(tokenizer).encode, TaskContext.get().partitionId(), 0
+        encoder, part, segment = text_encoder(tokenizer), TaskContext.get().partitionId(), 0
         docs, ids, held = [], [], 0
 
         def row():
@@ -39,9 +39,9 @@ def _encode(tokenizer: str, end_id: int):
             return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
         for batch in arrays.batches(source):
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            for doc_id, found in zip(batch.column(0).to_pylist(), encoder.encode_column(batch), strict=True):
                 docs.append(doc_id)
-                ids.append(encode(text.as_py() or "") + end)
+                ids.append(found + end)
                 held += len(ids[-1]) // 4
                 if held >= SEGMENT_IDS:
                     yield row()

@@ -6,6 +6,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -134,6 +135,27 @@ def test_token_files_equal_the_tokenizer(spark, docs, tmp_path):
     assert token_files.read_token_files(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_column_of_texts_is_encoded_as_the_tokenizer_does():
+    rng = random.Random(8)
+    # Made up: signs whose neighbours decide where tokens start, in any order.
+    signs = [" ", "  ", "\n", "\r\n", "\t", "a", "word", "'s", "'", "'re", "1", "23", ".", "-", "é", "汉", "。", "\u00a0", "\u3000", "\u2009", "“", "²", "\x85", "\x00", "\x1c", "\u200b", "🎉", "<|", "|>"]
+    texts = [None, "", *("".join(rng.choices(signs, k=rng.randint(0, 12))) for _ in range(20_000)), "a  "]
+    path = tokenizer_file("byte_bpe_50k.json")
+    encoder, tokenizer = TextEncoder(path), Tokenizer.from_file(path)
+    for column in (texts, ["ends in  <|endoftext|> and goes on", *texts[:99]], [None], []):
+        found = list(encoder.encode_column(pa.record_batch({"text": pa.array(column, pa.string())})))
+        assert found == [np.array(tokenizer.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in column]
+
+
+def test_new_words_of_a_column_are_tokenized_together(monkeypatch):
+    path = tokenizer_file("byte_bpe_50k.json")
+    encoder = TextEncoder(path)
+    want = encoder.encode("some words, and others.\nMore words")
+    encoder = TextEncoder(path)
+    monkeypatch.setattr(encoder.ids, "tokenize", None)
+    assert list(encoder.encode_column(pa.record_batch({"text": ["some words, and others.\nMore words"] * 3}))) == [want] * 3
+
+
 def test_language_and_toxicity(spark, docs, tables):
     models = language.fit_languages(docs)
     rows = language.identify_languages(docs, models).collect()
