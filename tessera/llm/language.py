Language identification: look up each different string of letters once

Symptom: the query language_report spent nearly all its CPU time in Python, 742 of 784 CPU seconds per GB of documents.
Evidence: outside Spark, about two thirds of the scoring time went into searching the models for every letter of a text, although two megabytes of text hold only some 23,000 different four-letter strings; most of the rest went into wide index arrays per letter and into comparing language names per letter.
Fix: Arrow's dictionary encoding finds the different strings of a piece of text, only these are looked up, and the scores are spread back; letters are folded through one table, and rows are told apart by masks and numbers.
Effect: at 0.6 GB of input CPU 794 -> 371 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 26 -> 11 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 5516 -> 1824 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 54 -> 21 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 288 -> 216 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -47,7 +47,8 @@ def _lower_codes() -> np.ndarray:
     return codes[lower].astype(np.uint64)
 
 
-LOWER = _lower_codes()
+#: The lower-case code of each letter, and a space for all else.
+FOLDED = np.where(LETTER, _lower_codes(), SPACE).astype(np.uint16)
 
 
 def letter_strings(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -57,24 +58,24 @@ def letter_strings(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     each row starts and ends with spaces.
     """
     codes = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
-    borders = np.append(0, np.cumsum((data & 0xC0) != 0x80))[offsets]
-    codes = np.minimum(codes, TOP)
-    letter = LETTER[codes]
-    codes = np.where(letter, LOWER[codes], SPACE)
-    row = np.repeat(np.arange(len(offsets) - 1), np.diff(borders))
-    kept = np.flatnonzero(letter | np.append(True, letter[:-1])[: len(letter)])
-    row = row[kept]
-    padded = np.full(len(kept) + ORDER * (len(offsets) - 1) + ORDER, SPACE, np.uint64)
-    padded[np.arange(len(kept)) + (ORDER - 1) + ORDER * row] = codes[kept]
+    borders = np.searchsorted(np.flatnonzero((data & 0xC0) != 0x80), offsets)
+    codes = FOLDED[np.minimum(codes, TOP)]
+    letter = codes != SPACE
+    kept = letter | np.append(True, letter[:-1])[: len(letter)]
+    sizes = np.diff(np.searchsorted(np.flatnonzero(kept), borders))
+    ends = np.cumsum(sizes + ORDER)
+    # Each row's letters stand between spaces: three before the first row, four after every row.
+    own = np.ones(int(np.sum(sizes + ORDER)) + ORDER - 1, bool)
+    own[: ORDER - 1] = False
+    for after in range(ORDER):
+        own[ends - 1 + after] = False
+    padded = np.full(len(own), SPACE, np.uint64)
+    padded[own] = codes[kept]
     packed = padded[ORDER - 1 :].copy()
     for back in range(1, ORDER):
         packed |= padded[ORDER - 1 - back : len(padded) - back] << np.uint64(16 * back)
-    sizes = np.bincount(row, minlength=len(offsets) - 1)
-    ends = np.cumsum(sizes + ORDER)
-    inside = np.ones(int(ends[-1]) if len(ends) else 0, bool)
-    for back in range(1, ORDER):
-        inside[ends - back] = False
-    return packed[: len(inside)][inside], np.cumsum(sizes + 1), np.diff(np.append(0, np.cumsum(letter))[borders])
+    own[ends - 1] = True  # the space that ends a row counts too
+    return packed[own[ORDER - 1 :]], np.cumsum(sizes + 1), np.diff(np.searchsorted(np.flatnonzero(letter), borders))
 
 
 def _count(source):
@@ -94,10 +95,11 @@ def _count(source):
     for batch in arrays.batches(source):
         for rows, data, offsets in arrays.text_pieces(batch):
             strings, ends, _ = letter_strings(data, offsets)
-            langs = np.repeat(np.array(rows.column("lang").to_pylist(), object), np.diff(ends, prepend=0))
-            for lang in set(rows.column("lang").to_pylist()):
+            langs = rows.column("lang").dictionary_encode()
+            lang_of = np.repeat(langs.indices.to_numpy(), np.diff(ends, prepend=0))
+            for number, lang in enumerate(langs.dictionary.to_pylist()):
                 parts = held.setdefault(lang, [])
-                parts.append(np.unique(strings[langs == lang], return_counts=True))
+                parts.append(np.unique(strings[lang_of == number], return_counts=True))
                 if len(parts) > 16:
                     held[lang] = [merged(parts)]
         if sum(len(p[0]) for parts in held.values() for p in parts) > FLUSH:
@@ -117,7 +119,14 @@ class LanguageModels:
     spread: np.ndarray | None = None
 
     def log_probability(self, strings: np.ndarray) -> np.ndarray:
-        """A row per string, a column per language."""
+        """A row per string, a column per language.
+
+        Texts repeat few strings many times, so each different one is looked up once.
+        """
+        encoded = pa.array(strings).dictionary_encode()
+        return self._look_up(encoded.dictionary.to_numpy()).take(encoded.indices.to_numpy(), axis=0)
+
+    def _look_up(self, strings: np.ndarray) -> np.ndarray:
         result = np.zeros((len(strings), len(self.langs)), np.float32)
         open_ = np.arange(len(strings))
         for length in range(ORDER, 0, -1):

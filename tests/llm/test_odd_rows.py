@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tessera.llm import chat, decontamination, language, near_duplicates, neighbours, repeated_text, token_files, toxicity, url_filter, word_table
+from tessera.llm import arrays, chat, decontamination, language, near_duplicates, neighbours, repeated_text, token_files, toxicity, url_filter, word_table
 from tessera.llm.words import TextEncoder, tokenizer_file
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, tag string, `row` int, node int, ranges int, bucket int"
@@ -276,3 +276,29 @@ def test_other_tokenizer_files_are_refused(docs):
         word_table.encode_and_decode(docs, tokenizer_file("byte_bpe_50k.json"))
     with pytest.raises(ValueError, match="normalizer"):
         TextEncoder(tokenizer_file("word_bpe_49k.json"))
+
+
+def test_repeated_letter_strings_are_looked_up_once(monkeypatch):
+    counts = {lang: np.unique(_letter_strings([text])[0], return_counts=True) for lang, text in (("x", "abab ab"), ("y", "baba cd"))}
+    models = language.kneser_ney(["x", "y"], counts)
+    strings = _letter_strings(["abab ab" * 500, None, "", "..", "zab"])[0]
+    alone = np.concatenate([models.log_probability(strings[i : i + 1]) for i in range(len(strings))])
+    looked_up, find = [], language.find
+    monkeypatch.setattr(language, "find", lambda keys, own: looked_up.append(len(own)) or find(keys, own))
+    assert np.array_equal(models.log_probability(strings), alone)
+    assert max(looked_up) == len(np.unique(strings)) < 20
+
+
+def _letter_strings(texts):
+    (_, data, offsets), = arrays.text_pieces(pa.record_batch({"text": pa.array(texts, pa.string())}))
+    return language.letter_strings(data, offsets)
+
+
+def test_letter_strings_keep_rows_apart():
+    texts = ["aB", None, "", "é 漢", "..", "x", " y"]
+    strings, ends, letters = _letter_strings(texts)
+    read = ["".join(chr(int(s) >> 16 * k & 0xFFFF) for k in (3, 2, 1, 0)) for s in strings]
+    rows = [read[a:b] for a, b in zip([0, *ends[:-1]], ends)]
+    assert rows[0] == ["   a", "  ab", " ab "] and rows[1] == rows[2] == ["    "]
+    assert rows[3] == ["   é", "  é ", " é 漢", "é 漢 "] and rows[5] == ["   x", "  x "]
+    assert letters.tolist() == [2, 0, 0, 2, 0, 1, 1]
